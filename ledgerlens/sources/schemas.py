@@ -5,49 +5,67 @@ Keys are intended but never enforced: every column is nullable and keys may repe
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+STRING, INT, BIGINT, DATE, TS = StringType(), IntegerType(), LongType(), DateType(), TimestampNTZType()
+MONEY, MONEY_TOTAL = DecimalType(18, 2), DecimalType(28, 2)
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
-TRANSACTIONS = StructType.fromDDL(
-    "transaction_id STRING, partner_id STRING, program_code STRING, "
-    "transaction_date TIMESTAMP_NTZ, settlement_date TIMESTAMP_NTZ, "
-    "incentive_amount DECIMAL(18,2), status STRING, loaded_at TIMESTAMP_NTZ"
+TRANSACTIONS = _schema(
+    ("transaction_id", STRING), ("partner_id", STRING), ("program_code", STRING),
+    ("transaction_date", TS), ("settlement_date", TS), ("incentive_amount", MONEY),
+    ("status", STRING), ("loaded_at", TS),
 )
 
-PARTNERS = StructType.fromDDL(
-    "partner_id STRING, partner_name STRING, partner_tier STRING, region STRING, country STRING, "
-    "partner_type STRING, active_flag INT, eligibility_start_date DATE, eligibility_end_date DATE, "
-    "updated_at TIMESTAMP_NTZ"
+PARTNERS = _schema(
+    ("partner_id", STRING), ("partner_name", STRING), ("partner_tier", STRING), ("region", STRING),
+    ("country", STRING), ("partner_type", STRING), ("active_flag", INT),
+    ("eligibility_start_date", DATE), ("eligibility_end_date", DATE), ("updated_at", TS),
 )
 
-PROGRAMS = StructType.fromDDL(
-    "program_code STRING, program_name STRING, program_type STRING, start_date DATE, "
-    "end_date DATE, budget_amount DECIMAL(18,2)"
+PROGRAMS = _schema(
+    ("program_code", STRING), ("program_name", STRING), ("program_type", STRING),
+    ("start_date", DATE), ("end_date", DATE), ("budget_amount", MONEY),
 )
 
-EDL_LOAD_LOG = StructType.fromDDL(
-    "load_id BIGINT, source_system STRING, load_timestamp TIMESTAMP_NTZ, "
-    "expected_load_time TIMESTAMP_NTZ, record_count BIGINT, status STRING"
+EDL_LOAD_LOG = _schema(
+    ("load_id", BIGINT), ("source_system", STRING), ("load_timestamp", TS),
+    ("expected_load_time", TS), ("record_count", BIGINT), ("status", STRING),
 )
 
-EDL_TRANSACTIONS = StructType.fromDDL(
-    "transaction_id STRING, partner_id STRING, program_code STRING, "
-    "incentive_amount DECIMAL(18,2), status STRING, load_date DATE"
+EDL_TRANSACTIONS = _schema(
+    ("transaction_id", STRING), ("partner_id", STRING), ("program_code", STRING),
+    ("incentive_amount", MONEY), ("status", STRING), ("load_date", DATE),
 )
 
-REPORTING_TRANSACTIONS = StructType.fromDDL(
-    "transaction_id STRING, partner_id STRING, program_code STRING, "
-    "incentive_amount DECIMAL(18,2), status STRING, report_date DATE"
+REPORTING_TRANSACTIONS = _schema(
+    ("transaction_id", STRING), ("partner_id", STRING), ("program_code", STRING),
+    ("incentive_amount", MONEY), ("status", STRING), ("report_date", DATE),
 )
 
-CASES = StructType.fromDDL(
-    "case_id STRING, customer_id STRING, case_type STRING, priority STRING, assigned_team STRING, "
-    "created_date TIMESTAMP_NTZ, resolution_hours INT, status STRING"
+CASES = _schema(
+    ("case_id", STRING), ("customer_id", STRING), ("case_type", STRING), ("priority", STRING),
+    ("assigned_team", STRING), ("created_date", TS), ("resolution_hours", INT), ("status", STRING),
 )
 
-RECON_AUDIT_LOG = StructType.fromDDL(
-    "run_date DATE, program_code STRING, source_count BIGINT, target_count BIGINT, "
-    "count_variance BIGINT, source_total DECIMAL(28,2), target_total DECIMAL(28,2), "
-    "amount_variance DECIMAL(28,2), reconciliation_status STRING"
+RECON_AUDIT_LOG = _schema(
+    ("run_date", DATE), ("program_code", STRING), ("source_count", BIGINT), ("target_count", BIGINT),
+    ("count_variance", BIGINT), ("source_total", MONEY_TOTAL), ("target_total", MONEY_TOTAL),
+    ("amount_variance", MONEY_TOTAL), ("reconciliation_status", STRING),
 )
 
 TABLE_SCHEMAS: dict[str, StructType] = {
