@@ -150,10 +150,11 @@ def daily_null_rates(txn: DataFrame, as_of=DEFAULT_AS_OF, days: int = 14) -> Dat
     )
 
 
-def null_profile(df: DataFrame) -> DataFrame:
+def null_profile(df: DataFrame, keep_position: bool = False) -> DataFrame:
     """NULL count and share of each column that has NULLs, in schema order.
 
     One aggregate pass computes every column's count; the one-row result is turned into rows.
+    ``keep_position`` keeps the column's schema position as ``_pos`` for later ordering.
     """
     cols = df.columns
     counts = df.agg(
@@ -165,7 +166,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         for i, c in enumerate(cols)
     ])
     rows = counts.select(F.col("_total").alias("total_records"), F.explode(entries).alias("e"))
-    return (
+    out = (
         rows.where(F.col("e.null_count") > 0)
         .select(
             F.col("e.pos").alias("_pos"),
@@ -175,8 +176,8 @@ def null_profile(df: DataFrame) -> DataFrame:
             "total_records",
         )
         .orderBy("_pos")
-        .drop("_pos")
     )
+    return out if keep_position else out.drop("_pos")
 
 
 def category_counts(df: DataFrame, column: str | None = None) -> DataFrame:

@@ -23,23 +23,25 @@ SUMMARY_COLUMNS = ["source_count", "target_count", "count_variance", "source_tot
                    "target_total", "amount_variance", "reconciliation_status"]
 
 
-def _side_totals(df: DataFrame, date_col: str, key: str, prefix: str) -> DataFrame:
-    return df.groupBy(F.col(date_col).alias("run_date"), F.col(key).alias(f"{prefix}_key")).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_count"),
-        F.round(F.sum("incentive_amount"), 2).cast(MONEY_TOTAL).alias(f"{prefix}_total"),
+def side_totals(df: DataFrame, date_col: str, key: str) -> DataFrame:
+    """One side's rows aggregated per (date, key): row count and amount total."""
+    return df.groupBy(F.col(date_col).alias("run_date"), F.col(key).alias(key)).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.round(F.sum("incentive_amount"), 2).cast(MONEY_TOTAL).alias("amount_total"),
     )
 
 
-def reconcile_by_date(source: DataFrame, target: DataFrame, key: str = "program_code",
-                      source_date: str = "load_date", target_date: str = "report_date") -> DataFrame:
-    """Per (date, key): counts and totals on each side, variances and the outcome label.
+def pair_sides(source_totals: DataFrame, target_totals: DataFrame, key: str) -> DataFrame:
+    """Pair per-(date, key) totals of the two sides and label each pair's outcome.
 
-    Each side is aggregated before the join, so the full outer join sees one row per date and
-    key. Keys pair only when equal and non-NULL; a NULL key on both sides gives two rows, and
-    the target-side one is labelled MISSING_IN_TARGET because that test comes first.
+    Keys pair only when equal and non-NULL; a NULL key on both sides gives two rows, and the
+    target-side one is labelled MISSING_IN_TARGET because that test comes first. A missing
+    side leaves NULL variances.
     """
-    s = _side_totals(source, source_date, key, "s")
-    t = _side_totals(target, target_date, key, "t").withColumnRenamed("run_date", "t_run_date")
+    s = source_totals.select(F.col("run_date"), F.col(key).alias("s_key"),
+                             F.col("row_count").alias("s_count"), F.col("amount_total").alias("s_total"))
+    t = target_totals.select(F.col("run_date").alias("t_run_date"), F.col(key).alias("t_key"),
+                             F.col("row_count").alias("t_count"), F.col("amount_total").alias("t_total"))
     joined = s.join(t, (F.col("run_date") == F.col("t_run_date")) & (F.col("s_key") == F.col("t_key")), "full_outer")
     status = (
         F.when((F.col("s_count") == F.col("t_count")) & (F.col("s_total") == F.col("t_total")), F.lit("MATCHED"))
@@ -60,6 +62,16 @@ def reconcile_by_date(source: DataFrame, target: DataFrame, key: str = "program_
     )
 
 
+def reconcile_by_date(source: DataFrame, target: DataFrame, key: str = "program_code",
+                      source_date: str = "load_date", target_date: str = "report_date") -> DataFrame:
+    """Per (date, key): counts and totals on each side, variances and the outcome label.
+
+    Each side is aggregated before the join, so the full outer join sees one row per date and
+    key whatever the number of raw rows.
+    """
+    return pair_sides(side_totals(source, source_date, key), side_totals(target, target_date, key), key)
+
+
 def _order_summary(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("reconciliation_status").asc(), F.abs(F.col("amount_variance")).desc_nulls_last())
 
