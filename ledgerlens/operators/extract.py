@@ -137,7 +137,7 @@ def bi_extract(txn: DataFrame, partners: DataFrame, programs: DataFrame, as_of=D
                years: int = 2, ordered: bool = True) -> DataFrame:
     """The flat extract, one row per enriched transaction, newest first.
 
-    The monthly measures hold one row per program-month. They are materialized in the shared
+    The monthly measures hold one row per program-month. They are written once to the shared
     checkpoint folder and broadcast only when that row count is within a fixed bound, so the
     wide fact rows are never shuffled to meet them; past the bound a shuffle join is used.
     ``ordered=False`` skips the final global sort when the extract is only written to files.
@@ -150,7 +150,7 @@ def bi_extract(txn: DataFrame, partners: DataFrame, programs: DataFrame, as_of=D
         F.col("active_partners").alias("monthly_active_partners"),
         F.col("error_count").alias("monthly_error_count"),
     )
-    monthly = broadcast_if_bounded(monthly, MONTHLY_BROADCAST_ROWS)
+    monthly = broadcast_if_bounded(monthly, MONTHLY_BROADCAST_ROWS, "bi_extract_monthly")
     rows = settlement_tier(dimension_enrich(base, partners, programs)).join(monthly, MONTH_KEYS, "left")
     out = rows.withColumn(
         "budget_utilization_pct", _utilization(F.col("monthly_total_incentive"), F.col("program_budget"))

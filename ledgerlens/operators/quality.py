@@ -190,3 +190,23 @@ def category_counts(df: DataFrame, column: str | None = None) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("record_count"))
         .orderBy(F.col("record_count").desc())
     )
+
+
+def transaction_revisions(txn: DataFrame, key: str = "transaction_id", version_col: str = "loaded_at") -> DataFrame:
+    """Ids that arrived in more than one version, and what the versions changed.
+
+    ``versions`` counts distinct ``loaded_at`` values (exact repeats are one version); the
+    distinct counts show whether status, amount or partner moved between versions.
+    """
+    return (
+        txn.groupBy(key)
+        .agg(
+            F.count_distinct(version_col).alias("versions"),
+            F.count_distinct("status").alias("distinct_statuses"),
+            F.count_distinct("incentive_amount").alias("distinct_amounts"),
+            F.count_distinct("partner_id").alias("distinct_partners"),
+            F.min(version_col).alias("first_loaded_at"),
+            F.max(version_col).alias("last_loaded_at"),
+        )
+        .where(F.col("versions") > 1)
+    )

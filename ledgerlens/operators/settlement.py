@@ -202,3 +202,40 @@ def settlement_gap_summary(txn: DataFrame, threshold_days: int = 5) -> DataFrame
         round_half_even(F.col("_avg_all"), 1).alias("avg_gap_all"),
         round_half_even(F.col("_avg_breaches"), 1).alias("avg_gap_breaches"),
     )
+
+
+def late_arrivals_by_program(txn: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
+                             late_days: int = 1, very_late_days: int = 5) -> DataFrame:
+    """Per program, how many recent rows reached the lake late, to tell late source data from
+    slow processing: rows whose ``loaded_at`` is more than ``late_days`` (``very_late_days``)
+    elapsed days after ``transaction_date``, their share and the longest arrival lag in days."""
+    lag = elapsed_whole_days(F.col("transaction_date"), F.col("loaded_at"))
+    rows = _recent(txn, as_of, months).select("program_code", lag.alias("lag"))
+    agg = rows.groupBy("program_code").agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.count_if(F.col("lag") > F.lit(late_days)).alias("late_count"),
+        F.count_if(F.col("lag") > F.lit(very_late_days)).alias("very_late_count"),
+        F.max("lag").alias("max_arrival_lag_days"),
+    )
+    return agg.select(
+        "program_code", "total_transactions", "late_count", "very_late_count",
+        percent_half_up(F.col("late_count"), F.col("total_transactions"), 2).alias("late_pct"),
+        "max_arrival_lag_days",
+    ).orderBy(F.col("late_pct").desc())
+
+
+def invalid_eligibility_ranges(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
+                               status: str = "PENDING") -> DataFrame:
+    """Partner rows whose eligibility ends before it starts, with the recent pending payments of
+    that partner id that the eligibility check therefore cannot place in scope."""
+    bad = partners.where(F.col("eligibility_end_date") < F.col("eligibility_start_date")).select(
+        "partner_id", "partner_name", "eligibility_start_date", "eligibility_end_date", "updated_at"
+    )
+    pending = (
+        _recent(txn, as_of, months).where((F.col("status") == F.lit(status)) & F.col("partner_id").isNotNull())
+        .groupBy("partner_id").agg(F.count(F.lit(1)).alias("pending_payments"))
+    )
+    return bad.join(pending, "partner_id", "left").select(
+        "partner_id", "partner_name", "eligibility_start_date", "eligibility_end_date", "updated_at",
+        F.coalesce(F.col("pending_payments"), F.lit(0)).alias("pending_payments"),
+    )

@@ -9,6 +9,7 @@ checkpoint folder is used.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,17 @@ DEFAULT_AS_OF = "2025-06-30 12:00:00"
 DEFAULT_RUN_DATE = "2025-06-30"
 
 
-def write_outputs(outputs: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Publish each output as a new version of ``<out_dir>/<name>``; return the versions."""
-    return {name: publish(df, f"{out_dir}/{name}") for name, df in outputs.items()}
+def write_outputs(outputs: Mapping[str, DataFrame], out_dir: str, parallel: int = 8) -> dict[str, str]:
+    """Publish each output as a new version of ``<out_dir>/<name>``; return the versions.
+
+    The outputs are independent, so up to ``parallel`` of them are submitted at once and share
+    the cluster instead of waiting for each other's small final stages.
+    """
+    if not outputs:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(outputs)))) as pool:
+        pending = {name: pool.submit(publish, df, f"{out_dir}/{name}") for name, df in outputs.items()}
+        return {name: job.result() for name, job in pending.items()}
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:

@@ -55,6 +55,14 @@ def load_delay_by_system(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return settlement.load_delay_by_system(_t(spark, data_dir, "edl_load_log"), as_of)
 
 
+def late_arrivals_by_program(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return settlement.late_arrivals_by_program(_t(spark, data_dir, "transactions"), as_of)
+
+
+def invalid_eligibility_ranges(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return settlement.invalid_eligibility_ranges(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "partners"), as_of)
+
+
 def elapsed_days_to_settle(spark, data_dir) -> DataFrame:
     return _elapsed(_t(spark, data_dir, "transactions"))
 
@@ -78,6 +86,10 @@ def exact_duplicate_rows(spark, data_dir) -> DataFrame:
     return quality.exact_duplicate_rows(_t(spark, data_dir, "transactions"))
 
 
+def transaction_revisions(spark, data_dir) -> DataFrame:
+    return quality.transaction_revisions(_t(spark, data_dir, "transactions"))
+
+
 def source_duplicate_keys(spark, data_dir) -> DataFrame:
     return quality.source_duplicate_keys(_t(spark, data_dir, "edl_transactions"))
 

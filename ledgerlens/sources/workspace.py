@@ -37,17 +37,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/ledgerlens/{name}/{run_stamp()}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder so later stages do not recompute it."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and read it back.
+
+    This cuts the lineage (later stages read the written files instead of recomputing), and
+    the read-back table carries exact file statistics for the planner.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int, name: str = "bounded") -> DataFrame:
     """Materialize ``df`` and mark it for broadcast only if it holds at most ``max_rows`` rows.
 
-    Beyond the bound the materialized frame is returned unmarked, so the planner keeps a
+    Beyond the bound the materialized table is returned unmarked, so the planner keeps a
     shuffle join (with AQE's skew handling) instead of shipping a large table to every task.
     """
-    materialized = cut_lineage(df)
-    rows = materialized.limit(max_rows + 1).count()
-    return F.broadcast(materialized) if rows <= max_rows else materialized
+    written = materialize(df, name)
+    rows = written.limit(max_rows + 1).count()
+    return F.broadcast(written) if rows <= max_rows else written
