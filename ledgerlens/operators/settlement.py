@@ -239,3 +239,35 @@ def invalid_eligibility_ranges(txn: DataFrame, partners: DataFrame, as_of=DEFAUL
         "partner_id", "partner_name", "eligibility_start_date", "eligibility_end_date", "updated_at",
         F.coalesce(F.col("pending_payments"), F.lit(0)).alias("pending_payments"),
     )
+
+
+def system_flow_check(load_log: DataFrame, upstream: str = "CRM", downstream: str = "HPOM") -> DataFrame:
+    """Per load date, what the upstream system delivered against what the downstream one loaded.
+
+    Only successful loads count toward records; failed and partial loads are counted apart.
+    System names match exactly. ``flow_status`` is MATCHED when both sides loaded the same
+    number of records, MISSING_DOWNSTREAM / MISSING_UPSTREAM when one side has no successful
+    load that day, else VARIANCE.
+    """
+    day = F.col("load_timestamp").cast("date").alias("load_date")
+    ok = F.col("status") == F.lit("SUCCESS")
+    loads = load_log.where(F.col("source_system").isin(upstream, downstream))
+    per_side = loads.groupBy(day).agg(
+        F.count_if(F.col("source_system") == upstream).alias("upstream_loads"),
+        F.count_if(F.col("source_system") == downstream).alias("downstream_loads"),
+        F.sum(F.when(ok & (F.col("source_system") == upstream), F.col("record_count"))).alias("upstream_records"),
+        F.sum(F.when(ok & (F.col("source_system") == downstream), F.col("record_count"))).alias("downstream_records"),
+        F.count_if(~F.coalesce(ok, F.lit(False))).alias("unsuccessful_loads"),
+    )
+    up, down = F.col("upstream_records"), F.col("downstream_records")
+    status = (
+        F.when(up == down, F.lit("MATCHED"))
+        .when(down.isNull(), F.lit("MISSING_DOWNSTREAM"))
+        .when(up.isNull(), F.lit("MISSING_UPSTREAM"))
+        .otherwise(F.lit("VARIANCE"))
+    )
+    return per_side.select(
+        "load_date", "upstream_loads", "downstream_loads",
+        up.cast("bigint").alias("upstream_records"), down.cast("bigint").alias("downstream_records"),
+        (up - down).cast("bigint").alias("record_gap"), "unsuccessful_loads", status.alias("flow_status"),
+    ).orderBy(F.col("load_date").desc())

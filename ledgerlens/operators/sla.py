@@ -87,3 +87,12 @@ def avg_resolution_by_team(cases: DataFrame) -> DataFrame:
         .agg(round_half_even(F.avg("resolution_hours"), 1).alias("avg_res_hours"))
         .orderBy("assigned_team")
     )
+
+
+def sla_breach_by_customer(cases: DataFrame, sla_hours: Mapping[str, int] = DEFAULT_SLA_HOURS) -> DataFrame:
+    """Per non-NULL customer: cases, breaches, breach share and mean hours, most breaches first.
+
+    Counts are combined map-side, so a customer holding a large share of the cases is one
+    partial row per task before the shuffle.
+    """
+    return _rates(cases, ["customer_id"], sla_hours, True).orderBy(F.col("breaches").desc(), F.col("customer_id"))

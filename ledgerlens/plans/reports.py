@@ -63,6 +63,10 @@ def invalid_eligibility_ranges(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFram
     return settlement.invalid_eligibility_ranges(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "partners"), as_of)
 
 
+def system_flow_check(spark, data_dir) -> DataFrame:
+    return settlement.system_flow_check(_t(spark, data_dir, "edl_load_log"))
+
+
 def elapsed_days_to_settle(spark, data_dir) -> DataFrame:
     return _elapsed(_t(spark, data_dir, "transactions"))
 
@@ -197,6 +201,10 @@ def sla_by_team(spark, data_dir) -> DataFrame:
     return sla.sla_by_team(_t(spark, data_dir, "cases"))
 
 
+def sla_breach_by_customer(spark, data_dir) -> DataFrame:
+    return sla.sla_breach_by_customer(_t(spark, data_dir, "cases"))
+
+
 def case_type_sla(spark, data_dir) -> DataFrame:
     return sla.case_type_sla(_t(spark, data_dir, "cases"))
 

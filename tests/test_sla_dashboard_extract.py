@@ -3,7 +3,7 @@
 import numpy as np
 
 from ledgerlens.operators import dashboard, extract, sla
-from tests.builders import cases, d, partners, programs, transactions, ts
+from tests.builders import cases, partners, programs, transactions, ts
 
 AS_OF = "2025-06-30 12:00:00"
 
