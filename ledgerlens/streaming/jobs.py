@@ -39,7 +39,7 @@ from ledgerlens.sources.schemas import (
     TRANSACTIONS,
 )
 from ledgerlens.sources.sinks import publish, read_published
-from ledgerlens.sources.tables import load
+from ledgerlens.sources.tables import load, table_path
 from ledgerlens.sources.workspace import fresh_dir
 
 
@@ -52,6 +52,30 @@ def arrivals(spark: SparkSession, folder: str, schema: StructType, file_glob: st
     return reader.parquet(folder)
 
 
+def table_arrivals(spark: SparkSession, data_dir: str, name: str, schema: StructType, file_glob: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arrivals of the table ``name`` kept in ``data_dir``.
+
+    With ``file_glob`` the folder itself is the landing area. Otherwise the table is
+    ``<data_dir>/<name>.parquet``: a single file is streamed from its folder, a folder of part
+    files is streamed as the landing area.
+    """
+    if file_glob:
+        return arrivals(spark, data_dir, schema, file_glob, max_files_per_trigger)
+    path = table_path(data_dir, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single:
+        return arrivals(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    return arrivals(spark, path, schema, "*.parquet", max_files_per_trigger)
+
+
+def _result(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The committed result, or an empty one when no batch has run yet."""
+    found = read_published(spark, table, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> None:
     """Start the query with its checkpoint; with ``once``, process what is available and stop."""
     writer = writer.option("checkpointLocation", checkpoint)
@@ -96,20 +120,19 @@ def run_aggregate(agg: DataFrame, work_dir: str, once: bool = True) -> str:
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                        file_glob: str = "transactions.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                        file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "stream_daily_volume")
-    txn = arrivals(spark, data_dir, TRANSACTIONS, file_glob, max_files_per_trigger)
-    table = run_aggregate(daily_volume_stream(txn), work_dir)
-    return read_published(spark, table)
+    txn = table_arrivals(spark, data_dir, "transactions", TRANSACTIONS, file_glob, max_files_per_trigger)
+    agg = daily_volume_stream(txn)
+    return _result(spark, run_aggregate(agg, work_dir), agg.schema)
 
 
 def stream_status_distribution(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                               file_glob: str = "transactions.parquet",
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "stream_status_distribution")
-    txn = arrivals(spark, data_dir, TRANSACTIONS, file_glob, max_files_per_trigger)
-    table = run_aggregate(status_counts_stream(txn), work_dir)
-    return read_published(spark, table)
+    txn = table_arrivals(spark, data_dir, "transactions", TRANSACTIONS, file_glob, max_files_per_trigger)
+    agg = status_counts_stream(txn)
+    return _result(spark, run_aggregate(agg, work_dir), agg.schema)
 
 
 def recon_totals_stream(source: DataFrame, target: DataFrame, key: str = "program_code") -> DataFrame:
@@ -132,18 +155,18 @@ def _summary_to(table: str, key: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_recon_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                         source_glob: str = "edl_transactions.parquet",
-                         target_glob: str = "reporting_transactions.parquet",
+                         source_glob: str | None = None, target_glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per run date and program, the reconciliation of everything that has arrived on either side."""
     work_dir = work_dir or fresh_dir(spark, "stream_recon_summary")
-    source = arrivals(spark, data_dir, EDL_TRANSACTIONS, source_glob, max_files_per_trigger)
-    target = arrivals(spark, data_dir, REPORTING_TRANSACTIONS, target_glob, max_files_per_trigger)
+    source = table_arrivals(spark, data_dir, "edl_transactions", EDL_TRANSACTIONS, source_glob, max_files_per_trigger)
+    target = table_arrivals(spark, data_dir, "reporting_transactions", REPORTING_TRANSACTIONS, target_glob,
+                            max_files_per_trigger)
     table = f"{work_dir}/result"
     totals = recon_totals_stream(source, target)
     run(totals.writeStream.outputMode("complete").foreachBatch(_summary_to(table, "program_code")),
         f"{work_dir}/checkpoint")
-    return read_published(spark, table).select(*RECON_AUDIT_LOG.fieldNames())
+    return _result(spark, table, RECON_AUDIT_LOG).select(*RECON_AUDIT_LOG.fieldNames())
 
 
 # Alerts, exactly once through the file sink
@@ -186,26 +209,25 @@ def sla_breach_alerts_stream(cases: DataFrame, sla_hours=DEFAULT_SLA_HOURS) -> D
 
 
 def stream_orphan_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                         file_glob: str = "transactions.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                         file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "stream_orphan_alerts")
-    txn = arrivals(spark, data_dir, TRANSACTIONS, file_glob, max_files_per_trigger)
+    txn = table_arrivals(spark, data_dir, "transactions", TRANSACTIONS, file_glob, max_files_per_trigger)
     alerts = orphan_alerts_stream(txn, load(spark, data_dir, "partners"))
     return spark.read.schema(alerts.schema).parquet(run_alerts(alerts, work_dir))
 
 
 def stream_load_delay_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                             file_glob: str = "edl_load_log.parquet",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "stream_load_delay_alerts")
-    loads = arrivals(spark, data_dir, EDL_LOAD_LOG, file_glob, max_files_per_trigger)
+    loads = table_arrivals(spark, data_dir, "edl_load_log", EDL_LOAD_LOG, file_glob, max_files_per_trigger)
     alerts = load_delay_alerts_stream(loads)
     return spark.read.schema(alerts.schema).parquet(run_alerts(alerts, work_dir))
 
 
 def stream_sla_breach_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                             file_glob: str = "cases.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                             file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "stream_sla_breach_alerts")
-    cases = arrivals(spark, data_dir, CASES, file_glob, max_files_per_trigger)
+    cases = table_arrivals(spark, data_dir, "cases", CASES, file_glob, max_files_per_trigger)
     alerts = sla_breach_alerts_stream(cases)
     return spark.read.schema(alerts.schema).parquet(run_alerts(alerts, work_dir))
 
@@ -225,11 +247,10 @@ def _merge_into(table: str, key: str, version_col: str) -> Callable[[DataFrame,
 
 
 def stream_transactions_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                               file_glob: str = "transactions.parquet",
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-state table (latest version per id) up to date as versions arrive."""
     work_dir = work_dir or fresh_dir(spark, "stream_transactions_ingest")
-    txn = arrivals(spark, data_dir, TRANSACTIONS, file_glob, max_files_per_trigger)
+    txn = table_arrivals(spark, data_dir, "transactions", TRANSACTIONS, file_glob, max_files_per_trigger)
     table = f"{work_dir}/current"
     run(txn.writeStream.foreachBatch(_merge_into(table, "transaction_id", "loaded_at")), f"{work_dir}/checkpoint")
-    return read_published(spark, table, TRANSACTIONS)
+    return _result(spark, table, TRANSACTIONS)

@@ -97,3 +97,18 @@ def test_recon_stream_equals_per_date_batch(spark, data_dir, landing, scratch_di
     want = reconcile.reconcile_by_date(load(spark, data_dir, "edl_transactions"),
                                        load(spark, data_dir, "reporting_transactions"))
     _same(got, want.select(*got.columns))
+
+
+def test_table_kept_as_a_folder_of_part_files(spark, data_dir, scratch_dir):
+    folder = os.path.join(scratch_dir, "lake")
+    load(spark, data_dir, "edl_load_log").repartition(3).write.parquet(os.path.join(folder, "edl_load_log.parquet"))
+    got = streams.stream_load_delay_alerts(spark, folder, os.path.join(scratch_dir, "work"))
+    want = streams.load_delay_alerts_stream(load(spark, data_dir, "edl_load_log"))
+    _same(got, want)
+
+
+def test_empty_landing_area_gives_an_empty_result(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "empty")
+    os.makedirs(folder)
+    got = streams.stream_daily_volume(spark, folder, os.path.join(scratch_dir, "work"), file_glob="*.parquet")
+    assert got.count() == 0 and got.columns == ["load_date", "record_count", "total_incentive_amount"]
