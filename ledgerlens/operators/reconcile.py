@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import date_literal, resolve_date
+from ledgerlens.functions.numeric import percent_half_up
 from ledgerlens.sources.schemas import RECON_AUDIT_LOG
 from ledgerlens.sources.sinks import append_partitioned
 
@@ -207,3 +208,41 @@ def recon_audit_append(summary: DataFrame, run_date, destination: str) -> DataFr
 
 def read_audit_log(spark, destination: str) -> DataFrame:
     return spark.read.schema(RECON_AUDIT_LOG).parquet(destination).select(*RECON_AUDIT_LOG.fieldNames())
+
+
+def recon_break_aging(source: DataFrame, target: DataFrame, run_date=DEFAULT_RUN_DATE, grace_days: int = 1,
+                      key: str = "transaction_id") -> DataFrame:
+    """Per source load date up to ``run_date``: how many rows reached the target the same day,
+    one day later or later still, and how many have no copy yet, to tell late copies from
+    lost records.
+
+    A row's copy is the earliest target row of the same id reported on or before ``run_date``;
+    one dated on or before the load date counts as same day. NULL ids never match. A date with
+    open rows is AWAITING_COPY while it is at most ``grace_days`` old, then LOST; with none it
+    is CLEAR. Source rows are counted per (id, load date) and the target is reduced to one row
+    per id before the join, so a heavily repeated id is one row on each side.
+    """
+    d = date_literal(run_date)
+    src = source.where(F.col("load_date") <= d).groupBy(key, "load_date").agg(F.count(F.lit(1)).alias("_n"))
+    first = target.where(F.col("report_date") <= d).groupBy(key).agg(F.min("report_date").alias("_first"))
+    lag = F.datediff(F.col("_first"), F.col("load_date"))
+    n = F.col("_n")
+    per_day = src.join(first, key, "left").groupBy("load_date").agg(
+        F.sum(n).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum(F.when(lag <= 0, n)), F.lit(0)).cast("bigint").alias("copied_same_day"),
+        F.coalesce(F.sum(F.when(lag == 1, n)), F.lit(0)).cast("bigint").alias("copied_next_day"),
+        F.coalesce(F.sum(F.when(lag >= 2, n)), F.lit(0)).cast("bigint").alias("copied_later"),
+        F.coalesce(F.sum(F.when(F.col("_first").isNull(), n)), F.lit(0)).cast("bigint").alias("still_missing"),
+        F.max(lag).alias("max_copy_lag_days"),
+    )
+    age = F.datediff(d, F.col("load_date"))
+    state = (
+        F.when(F.col("still_missing") == 0, F.lit("CLEAR"))
+        .when(age <= F.lit(grace_days), F.lit("AWAITING_COPY"))
+        .otherwise(F.lit("LOST"))
+    )
+    return per_day.select(
+        "load_date", "source_rows", "copied_same_day", "copied_next_day", "copied_later", "still_missing",
+        percent_half_up(F.col("still_missing"), F.col("source_rows"), 2).alias("missing_pct"),
+        "max_copy_lag_days", age.alias("age_days"), state.alias("break_state"),
+    ).orderBy(F.col("load_date").desc())

@@ -111,6 +111,19 @@ def top_breaching_partners(txn: DataFrame, as_of=DEFAULT_AS_OF, k: int = 20, thr
     ).orderBy("rank")
 
 
+def eligibility_label(ts: F.Column, start: F.Column, end: F.Column) -> F.Column:
+    """BEFORE_ELIGIBILITY / AFTER_ELIGIBILITY / IN_SCOPE for a timestamp against DATE bounds.
+
+    Bounds are compared at midnight, so any time on the last eligible day is already after it.
+    Unknown bounds fall through to IN_SCOPE.
+    """
+    return (
+        F.when(ts < as_timestamp(start), F.lit("BEFORE_ELIGIBILITY"))
+        .when(ts > as_timestamp(end), F.lit("AFTER_ELIGIBILITY"))
+        .otherwise(F.lit("IN_SCOPE"))
+    )
+
+
 def eligibility_check(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
                       status: str = "PENDING") -> DataFrame:
     """Label recent rows against every matching partner row's eligibility range.
@@ -123,11 +136,7 @@ def eligibility_check(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF,
     )
     ranges = partners.select("partner_id", "partner_name", "eligibility_start_date", "eligibility_end_date")
     joined = recent.join(ranges, "partner_id", "inner")
-    label = (
-        F.when(F.col("transaction_date") < as_timestamp(F.col("eligibility_start_date")), F.lit("BEFORE_ELIGIBILITY"))
-        .when(F.col("transaction_date") > as_timestamp(F.col("eligibility_end_date")), F.lit("AFTER_ELIGIBILITY"))
-        .otherwise(F.lit("IN_SCOPE"))
-    )
+    label = eligibility_label(F.col("transaction_date"), F.col("eligibility_start_date"), F.col("eligibility_end_date"))
     return joined.select(
         "transaction_id", "partner_id", "partner_name", "eligibility_start_date",
         "eligibility_end_date", "transaction_date", label.alias("eligibility_status"),
@@ -271,3 +280,95 @@ def system_flow_check(load_log: DataFrame, upstream: str = "CRM", downstream: st
         up.cast("bigint").alias("upstream_records"), down.cast("bigint").alias("downstream_records"),
         (up - down).cast("bigint").alias("record_gap"), "unsuccessful_loads", status.alias("flow_status"),
     ).orderBy(F.col("load_date").desc())
+
+
+def partner_version_conflicts(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
+                              status: str = "PENDING") -> DataFrame:
+    """Superseded partner versions whose tier or eligibility range differs from the current one,
+    with the recent payments of ``status`` that the eligibility check labels differently under
+    the two, so a master-data change that moves payments in or out of scope is visible.
+
+    The current version has the latest ``updated_at``; ties go to the greater tier, start, end
+    and name, NULLs lowest. Versions are compared NULL-safely. The label depends on a payment's
+    calendar day and on whether it falls after midnight, so payments are first reduced to one
+    row per (partner, day, after-midnight): a partner holding a large share of payments becomes
+    at most two rows per day before the join, and any member of such a row labels it exactly.
+    """
+    fields = ["partner_tier", "eligibility_start_date", "eligibility_end_date"]
+    known = partners.where(F.col("partner_id").isNotNull())
+    current = known.groupBy("partner_id").agg(
+        F.max(F.struct("updated_at", *fields, "partner_name")).alias("cur")
+    ).select("partner_id", *[F.col(f"cur.{c}").alias(f"current_{c}") for c in ["updated_at", *fields, "partner_name"]])
+    versions = known.select("partner_id", "updated_at", *fields).distinct()
+    tier_changed = ~F.col("partner_tier").eqNullSafe(F.col("current_partner_tier"))
+    range_changed = ~(F.col("eligibility_start_date").eqNullSafe(F.col("current_eligibility_start_date"))
+                      & F.col("eligibility_end_date").eqNullSafe(F.col("current_eligibility_end_date")))
+    conflicts = versions.join(current, "partner_id").where(tier_changed | range_changed).withColumn(
+        "change_type",
+        F.when(tier_changed & range_changed, F.lit("TIER_AND_RANGE")).when(tier_changed, F.lit("TIER"))
+        .otherwise(F.lit("RANGE")),
+    )
+    day = F.col("transaction_date").cast("date")
+    payments = (
+        _recent(txn, as_of, months)
+        .where((F.col("status") == F.lit(status)) & F.col("partner_id").isNotNull())
+        .groupBy("partner_id", day.alias("_day"), (F.col("transaction_date") > as_timestamp(day)).alias("_late"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("incentive_amount").alias("_amount"),
+             F.min("transaction_date").alias("_ts"))
+    )
+    ts = F.col("_ts")
+    differs = eligibility_label(ts, F.col("eligibility_start_date"), F.col("eligibility_end_date")) != eligibility_label(
+        ts, F.col("current_eligibility_start_date"), F.col("current_eligibility_end_date"))
+    keys = ["partner_id", "current_partner_name", "updated_at", "partner_tier", "current_partner_tier",
+            "eligibility_start_date", "eligibility_end_date", "current_eligibility_start_date",
+            "current_eligibility_end_date", "change_type"]
+    counted = conflicts.join(payments, "partner_id", "left").groupBy(*keys).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("recent_payments"),
+        F.coalesce(F.sum(F.when(differs, F.col("_n"))), F.lit(0)).cast("bigint").alias("relabelled_payments"),
+        F.coalesce(F.sum(F.when(differs, F.col("_amount"))), F.lit(0)).cast("decimal(28,2)").alias("relabelled_amount"),
+    )
+    return counted.select(
+        "partner_id", F.col("current_partner_name").alias("partner_name"),
+        F.col("updated_at").alias("version_updated_at"), F.col("partner_tier").alias("version_tier"),
+        "current_partner_tier", F.col("eligibility_start_date").alias("version_start_date"),
+        F.col("eligibility_end_date").alias("version_end_date"),
+        F.col("current_eligibility_start_date").alias("current_start_date"),
+        F.col("current_eligibility_end_date").alias("current_end_date"),
+        "change_type", "recent_payments", "relabelled_payments", "relabelled_amount",
+    ).orderBy(F.col("relabelled_payments").desc(), F.col("partner_id").asc(), F.col("version_updated_at").asc())
+
+
+def load_volume_drift(load_log: DataFrame, history_loads: int = 7, min_history: int = 3,
+                      drop_ratio: float = 0.5, spike_ratio: float = 2.0) -> DataFrame:
+    """Every load's record count against the usual volume of its slot, to catch a feed that
+    suddenly delivers far fewer (or far more) records while still reporting success.
+
+    A slot is a source system (as stored) and the hour of its scheduled time. The baseline is the
+    median record count of the successful loads among the ``history_loads`` loads of the slot
+    before this one, ordered by scheduled time and load id. Flags, first match wins:
+    NO_BASELINE (fewer than ``min_history`` such loads), NO_COUNT, DROP (below ``drop_ratio``
+    times the baseline), SPIKE (above ``spike_ratio`` times it), else NORMAL. The load log holds
+    one row per load, so the per-slot window stays small at any data volume.
+    """
+    slot = Window.partitionBy("source_system", "scheduled_hour").orderBy("expected_load_time", "load_id")
+    previous = slot.rowsBetween(-history_loads, -1)
+    succeeded = F.when(F.col("status") == F.lit("SUCCESS"), F.col("record_count"))
+    scored = load_log.withColumn("scheduled_hour", F.hour("expected_load_time")).select(
+        "load_id", "source_system", "scheduled_hour", "expected_load_time",
+        "load_timestamp", "status", "record_count",
+        F.count(succeeded).over(previous).alias("baseline_loads"),
+        F.percentile(succeeded, 0.5).over(previous).alias("baseline_records"),
+    )
+    count, base = F.col("record_count"), F.col("baseline_records")
+    flag = (
+        F.when(F.col("baseline_loads") < F.lit(min_history), F.lit("NO_BASELINE"))
+        .when(count.isNull(), F.lit("NO_COUNT"))
+        .when(count < F.lit(drop_ratio) * base, F.lit("DROP"))
+        .when(count > F.lit(spike_ratio) * base, F.lit("SPIKE"))
+        .otherwise(F.lit("NORMAL"))
+    )
+    return scored.select(
+        "load_id", "source_system", "scheduled_hour", "expected_load_time", "load_timestamp", "status",
+        "record_count", "baseline_loads", "baseline_records",
+        F.try_divide(count.cast("double"), base).alias("baseline_ratio"), flag.alias("drift_flag"),
+    ).orderBy(F.col("expected_load_time").desc(), F.col("load_id").desc())

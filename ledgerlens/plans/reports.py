@@ -67,6 +67,14 @@ def system_flow_check(spark, data_dir) -> DataFrame:
     return settlement.system_flow_check(_t(spark, data_dir, "edl_load_log"))
 
 
+def partner_version_conflicts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return settlement.partner_version_conflicts(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "partners"), as_of)
+
+
+def load_volume_drift(spark, data_dir) -> DataFrame:
+    return settlement.load_volume_drift(_t(spark, data_dir, "edl_load_log"))
+
+
 def elapsed_days_to_settle(spark, data_dir) -> DataFrame:
     return _elapsed(_t(spark, data_dir, "transactions"))
 
@@ -149,6 +157,10 @@ def recon_phantoms(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return reconcile.recon_phantoms(_t(spark, data_dir, "edl_transactions"), _t(spark, data_dir, "reporting_transactions"), run_date)
 
 
+def recon_break_aging(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    return reconcile.recon_break_aging(_t(spark, data_dir, "edl_transactions"), _t(spark, data_dir, "reporting_transactions"), run_date)
+
+
 def recon_status_matrix(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return reconcile.recon_status_matrix(
         _t(spark, data_dir, "edl_transactions"), _t(spark, data_dir, "reporting_transactions"), run_date

@@ -95,3 +95,34 @@ def test_month_end_window(spark):
     got = [(r.program_code, r.source_count, r.target_count, r.reconciliation_status)
            for r in reconcile.month_end_recon(s, t, "2025-06").collect()]
     assert got == [("PRG_A", 1, 1, "MATCHED")]
+
+
+def test_break_aging_separates_late_copies_from_lost_rows(spark):
+    s = source(spark, [
+        {"transaction_id": "T1", "load_date": d("2025-06-28"), "incentive_amount": 1},
+        {"transaction_id": "T2", "load_date": d("2025-06-28"), "incentive_amount": 1},
+        {"transaction_id": "T3", "load_date": d("2025-06-28"), "incentive_amount": 1},
+        {"transaction_id": "T4", "load_date": d("2025-06-28"), "incentive_amount": 1},
+        {"transaction_id": "T5", "load_date": d("2025-06-28"), "incentive_amount": 1},
+        *[{"transaction_id": "T7", "load_date": d("2025-06-29"), "incentive_amount": 1}] * 3,
+        {"transaction_id": "T6", "load_date": d("2025-06-30"), "incentive_amount": 1},
+        {"transaction_id": None, "load_date": d("2025-06-30"), "incentive_amount": 1},
+        {"transaction_id": "T8", "load_date": d("2025-07-01"), "incentive_amount": 1},
+    ])
+    t = target(spark, [
+        {"transaction_id": "T1", "report_date": d("2025-06-28"), "incentive_amount": 1},
+        {"transaction_id": "T2", "report_date": d("2025-06-29"), "incentive_amount": 1},
+        {"transaction_id": "T2", "report_date": d("2025-06-30"), "incentive_amount": 1},
+        {"transaction_id": "T3", "report_date": d("2025-06-30"), "incentive_amount": 1},
+        {"transaction_id": "T5", "report_date": d("2025-07-01"), "incentive_amount": 1},
+        {"transaction_id": "T7", "report_date": d("2025-06-27"), "incentive_amount": 1},
+        {"transaction_id": None, "report_date": d("2025-06-30"), "incentive_amount": 1},
+    ])
+    rows = reconcile.recon_break_aging(s, t, RUN).collect()
+    got = {r.load_date: tuple(r)[1:] for r in rows}
+    assert got == {
+        d("2025-06-30"): (2, 0, 0, 0, 2, 100.0, None, 0, "AWAITING_COPY"),
+        d("2025-06-29"): (3, 3, 0, 0, 0, 0.0, -2, 1, "CLEAR"),
+        d("2025-06-28"): (5, 1, 1, 1, 2, 40.0, 2, 2, "LOST"),
+    }
+    assert [r.load_date for r in rows] == [d("2025-06-30"), d("2025-06-29"), d("2025-06-28")]

@@ -89,3 +89,109 @@ def test_top_partners_break_ties_by_id(spark):
     got = [(r.rank, r.partner_id, r.breach_count) for r in
            settlement.top_breaching_partners(transactions(spark, rows), AS_OF, k=2).collect()]
     assert got == [(1, "P2", 3), (2, "P1", 2)]
+
+
+def test_version_conflicts_relabel_payments_against_the_current_range(spark):
+    txn = transactions(spark, [
+        {"partner_id": "P1", "status": "PENDING", "transaction_date": ts("2025-05-15 00:00:00"), "incentive_amount": 1},
+        {"partner_id": "P1", "status": "PENDING", "transaction_date": ts("2025-05-15 09:00:00"), "incentive_amount": 2},
+        {"partner_id": "P1", "status": "PENDING", "transaction_date": ts("2025-06-01 00:00:00"), "incentive_amount": 4},
+        {"partner_id": "P1", "status": "SETTLED", "transaction_date": ts("2025-06-01 00:00:00"), "incentive_amount": 8},
+        {"partner_id": "P1", "status": "PENDING", "transaction_date": ts("2025-01-01 00:00:00"), "incentive_amount": 16},
+        {"partner_id": None, "status": "PENDING", "transaction_date": ts("2025-06-01 00:00:00")},
+    ])
+    old, new = ts("2024-01-01 00:00:00"), ts("2025-02-01 00:00:00")
+    dims = partners(spark, [
+        {"partner_id": "P1", "updated_at": old, "eligibility_start_date": d("2025-01-01"),
+         "eligibility_end_date": d("2025-05-15")},
+        {"partner_id": "P1", "updated_at": new, "eligibility_start_date": d("2025-01-01"),
+         "eligibility_end_date": d("2025-06-30")},
+        {"partner_id": "P1", "updated_at": new, "eligibility_start_date": d("2025-01-01"),
+         "eligibility_end_date": d("2025-06-30")},
+        {"partner_id": "P2", "updated_at": old, "partner_tier": "Bronze"},
+        {"partner_id": "P2", "updated_at": new, "partner_tier": "Gold"},
+        {"partner_id": "P3", "updated_at": new, "partner_tier": "Gold"},
+        {"partner_id": "P3", "updated_at": new, "partner_tier": "Silver"},
+        {"partner_id": "P4", "updated_at": old, "partner_name": "Old name"},
+        {"partner_id": "P4", "updated_at": new, "partner_name": "New name"},
+        {"partner_id": None, "updated_at": old, "partner_tier": "Bronze"},
+    ])
+    got = {(r.partner_id, r.version_tier, r.current_partner_tier, r.change_type): (
+        r.recent_payments, r.relabelled_payments, float(r.relabelled_amount))
+        for r in settlement.partner_version_conflicts(txn, dims, AS_OF).collect()}
+    assert got == {
+        ("P1", "Gold", "Gold", "RANGE"): (3, 2, 6.0),
+        ("P2", "Bronze", "Gold", "TIER"): (0, 0, 0.0),
+        ("P3", "Gold", "Silver", "TIER"): (0, 0, 0.0),
+    }
+
+
+def test_version_conflicts_equal_a_per_payment_count(spark):
+    """Reducing payments to (partner, day, after midnight) changes no count."""
+    import random
+
+    rng = random.Random(11)
+    days = [d("2025-04-01").fromordinal(d("2025-04-01").toordinal() + i) for i in range(60)]
+    pay_rows = []
+    for _ in range(400):
+        day = rng.choice(days)
+        at = datetime(day.year, day.month, day.day) if rng.random() < 0.4 else datetime(
+            day.year, day.month, day.day, rng.randrange(24), rng.randrange(60))
+        pay_rows.append({"partner_id": rng.choice(["P1", "P2", "P3"]), "status": "PENDING",
+                         "transaction_date": at, "incentive_amount": rng.randrange(1, 50)})
+    version_rows = []
+    for p in ["P1", "P2", "P3"]:
+        for k in range(3):
+            start = rng.choice(days + [None])
+            end = rng.choice(days + [None])
+            version_rows.append({"partner_id": p, "updated_at": datetime(2025, 1, 1 + k),
+                                 "eligibility_start_date": start, "eligibility_end_date": end})
+
+    def label(at, start, end):
+        if start is not None and at < datetime(start.year, start.month, start.day):
+            return "B"
+        if end is not None and at > datetime(end.year, end.month, end.day):
+            return "A"
+        return "I"
+
+    want = {}
+    for p in ["P1", "P2", "P3"]:
+        mine = [v for v in version_rows if v["partner_id"] == p]
+        cur = max(mine, key=lambda v: v["updated_at"])
+        for v in mine:
+            if (v["eligibility_start_date"], v["eligibility_end_date"]) == (
+                    cur["eligibility_start_date"], cur["eligibility_end_date"]):
+                continue
+            hits = [r for r in pay_rows if r["partner_id"] == p and label(
+                r["transaction_date"], v["eligibility_start_date"], v["eligibility_end_date"]) != label(
+                r["transaction_date"], cur["eligibility_start_date"], cur["eligibility_end_date"])]
+            want[(p, v["updated_at"])] = (len(hits), sum(r["incentive_amount"] for r in hits))
+    got = {(r.partner_id, r.version_updated_at): (r.relabelled_payments, int(r.relabelled_amount))
+           for r in settlement.partner_version_conflicts(
+               transactions(spark, pay_rows), partners(spark, version_rows), AS_OF).collect()}
+    assert got == want and want
+
+
+def test_volume_drift_flags_against_the_slot_median(spark):
+    at = [ts(f"2025-06-{day:02d} 02:00:00") for day in range(1, 9)]
+    log = load_log(spark, [
+        {"expected_load_time": at[0], "load_timestamp": at[0], "record_count": 100},
+        {"expected_load_time": at[1], "load_timestamp": at[1], "record_count": 90},
+        {"expected_load_time": at[2], "load_timestamp": at[2], "record_count": 110},
+        {"expected_load_time": at[3], "load_timestamp": at[3], "record_count": 0, "status": "FAILED"},
+        {"expected_load_time": at[4], "load_timestamp": at[4], "record_count": 40},
+        {"expected_load_time": at[5], "load_timestamp": at[5], "record_count": 250},
+        {"expected_load_time": at[6], "load_timestamp": at[6], "record_count": None},
+        {"expected_load_time": at[7], "load_timestamp": at[7], "record_count": 95},
+        {"expected_load_time": ts("2025-06-08 14:00:00"), "load_timestamp": at[7], "record_count": 5},
+        {"expected_load_time": at[7], "load_timestamp": at[7], "record_count": 5, "source_system": "CRM"},
+    ])
+    rows = settlement.load_volume_drift(log).collect()
+    got = {r.load_id: (r.baseline_loads, r.baseline_records, r.drift_flag) for r in rows}
+    assert got == {
+        0: (0, None, "NO_BASELINE"), 1: (1, 100.0, "NO_BASELINE"), 2: (2, 95.0, "NO_BASELINE"),
+        3: (3, 100.0, "DROP"), 4: (3, 100.0, "DROP"), 5: (4, 95.0, "SPIKE"),
+        6: (5, 100.0, "NO_COUNT"), 7: (5, 100.0, "NORMAL"),
+        8: (0, None, "NO_BASELINE"), 9: (0, None, "NO_BASELINE"),
+    }
+    assert [r.expected_load_time for r in rows] == sorted((r.expected_load_time for r in rows), reverse=True)
