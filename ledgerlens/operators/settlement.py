@@ -22,6 +22,7 @@ from ledgerlens.functions.dates import (
     ts_literal,
 )
 from ledgerlens.functions.numeric import percent_half_even, percent_half_up, round_half_even
+from ledgerlens.operators.current_state import latest_per_key
 
 DEFAULT_AS_OF = "2025-06-30 12:00:00"
 
@@ -372,3 +373,37 @@ def load_volume_drift(load_log: DataFrame, history_loads: int = 7, min_history:
         "record_count", "baseline_loads", "baseline_records",
         F.try_divide(count.cast("double"), base).alias("baseline_ratio"), flag.alias("drift_flag"),
     ).orderBy(F.col("expected_load_time").desc(), F.col("load_id").desc())
+
+
+def pending_settlement_aging(txn: DataFrame, as_of=DEFAULT_AS_OF, status: str = "PENDING",
+                             bounds: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """Per program, the payments still in ``status`` as of ``as_of`` and how long they have waited.
+
+    Each payment counts in its latest version loaded by ``as_of``, so a payment later revised to
+    settled leaves the backlog; payments earned after ``as_of`` are not yet due. Age is midnights
+    crossed from the transaction date to ``as_of``, bucketed by ``bounds`` (inclusive upper
+    bounds). The latest version is an aggregate over the pruned columns, so a payment with many
+    versions is combined map-side.
+    """
+    if len(bounds) != 3:
+        raise ValueError("need three age bounds")
+    cutoff = ts_literal(as_of)
+    known = txn.where(F.col("loaded_at") <= cutoff).select(
+        "transaction_id", "loaded_at", "program_code", "transaction_date", "incentive_amount", "status"
+    )
+    current = latest_per_key(known, "transaction_id", "loaded_at")
+    age = F.col("age")
+    waiting = current.where((F.col("status") == F.lit(status)) & (F.col("transaction_date") <= cutoff)).select(
+        "program_code", "incentive_amount",
+        day_boundaries_crossed(F.col("transaction_date"), cutoff).alias("age"),
+    )
+    a, b, c = (F.lit(int(x)) for x in bounds)
+    return waiting.groupBy("program_code").agg(
+        F.count(F.lit(1)).alias("pending_payments"),
+        F.sum("incentive_amount").cast("decimal(28,2)").alias("pending_amount"),
+        F.count_if(age <= a).alias(f"age_0_{bounds[0]}_days"),
+        F.count_if((age > a) & (age <= b)).alias(f"age_{bounds[0] + 1}_{bounds[1]}_days"),
+        F.count_if((age > b) & (age <= c)).alias(f"age_{bounds[1] + 1}_{bounds[2]}_days"),
+        F.count_if(age > c).alias(f"age_over_{bounds[2]}_days"),
+        F.max(age).alias("oldest_pending_days"),
+    ).orderBy(F.col("pending_amount").desc_nulls_last(), F.col("program_code").asc_nulls_last())

@@ -11,8 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import percent_half_even, round_half_even
+from ledgerlens.functions.dates import ts_literal
+from ledgerlens.functions.numeric import percent_half_even, percent_half_up, round_half_even
 from ledgerlens.functions.rules import DEFAULT_SLA_HOURS, is_sla_breach, sla_status, sla_threshold
+from ledgerlens.operators.current_state import one_row_per_key
 
 
 def sla_classify(cases: DataFrame, sla_hours: Mapping[str, int] = DEFAULT_SLA_HOURS) -> DataFrame:
@@ -96,3 +98,36 @@ def sla_breach_by_customer(cases: DataFrame, sla_hours: Mapping[str, int] = DEFA
     partial row per task before the shuffle.
     """
     return _rates(cases, ["customer_id"], sla_hours, True).orderBy(F.col("breaches").desc(), F.col("customer_id"))
+
+
+def open_case_backlog(cases: DataFrame, as_of="2025-06-30 12:00:00",
+                      sla_hours: Mapping[str, int] = DEFAULT_SLA_HOURS,
+                      open_statuses: Sequence[str] = ("Open", "Escalated")) -> DataFrame:
+    """Per priority and team, the cases still open at ``as_of`` and how many have already run
+    past their SLA while open, to show where the backlog will turn into breaches.
+
+    Repeated case rows count once. A case is in the backlog when it was created by ``as_of``
+    and its status is one of ``open_statuses`` (exact match). Its age is whole elapsed hours
+    from creation to ``as_of``; it is overdue when the age exceeds the priority's threshold
+    (priorities without one are never overdue). NULL priorities and teams form their own groups.
+    """
+    cutoff = ts_literal(as_of)
+    distinct = one_row_per_key(cases.select("case_id", "priority", "assigned_team", "created_date", "status"),
+                               "case_id")
+    backlog = distinct.where(F.col("status").isin(list(open_statuses)) & (F.col("created_date") <= cutoff)).select(
+        "priority", "assigned_team", "status",
+        F.timestamp_diff("HOUR", F.col("created_date"), cutoff).alias("age_hours"),
+    )
+    overdue = is_sla_breach(F.col("age_hours"), sla_threshold(F.col("priority"), sla_hours))
+    agg = backlog.groupBy("priority", "assigned_team").agg(
+        F.count(F.lit(1)).alias("backlog_cases"),
+        F.count_if(F.col("status") == F.lit("Escalated")).alias("escalated_cases"),
+        F.count_if(overdue).alias("overdue_cases"),
+        F.max("age_hours").alias("oldest_age_hours"),
+    )
+    return agg.select(
+        "priority", "assigned_team", "backlog_cases", "escalated_cases", "overdue_cases",
+        percent_half_up(F.col("overdue_cases"), F.col("backlog_cases"), 2).alias("overdue_pct"),
+        "oldest_age_hours",
+    ).orderBy(F.col("overdue_cases").desc(), F.col("priority").asc_nulls_last(),
+              F.col("assigned_team").asc_nulls_last())

@@ -71,6 +71,10 @@ def partner_version_conflicts(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame
     return settlement.partner_version_conflicts(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "partners"), as_of)
 
 
+def pending_settlement_aging(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return settlement.pending_settlement_aging(_t(spark, data_dir, "transactions"), as_of)
+
+
 def load_volume_drift(spark, data_dir) -> DataFrame:
     return settlement.load_volume_drift(_t(spark, data_dir, "edl_load_log"))
 
@@ -217,6 +221,10 @@ def sla_breach_by_customer(spark, data_dir) -> DataFrame:
     return sla.sla_breach_by_customer(_t(spark, data_dir, "cases"))
 
 
+def open_case_backlog(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return sla.open_case_backlog(_t(spark, data_dir, "cases"), as_of)
+
+
 def case_type_sla(spark, data_dir) -> DataFrame:
     return sla.case_type_sla(_t(spark, data_dir, "cases"))
 

@@ -195,3 +195,26 @@ def test_volume_drift_flags_against_the_slot_median(spark):
         8: (0, None, "NO_BASELINE"), 9: (0, None, "NO_BASELINE"),
     }
     assert [r.expected_load_time for r in rows] == sorted((r.expected_load_time for r in rows), reverse=True)
+
+
+def test_pending_aging_uses_the_version_known_at_as_of(spark):
+    pending = {"status": "PENDING", "incentive_amount": 10}
+    txn = transactions(spark, [
+        {"transaction_id": "A", **pending, "transaction_date": ts("2025-06-01 00:00:00"), "loaded_at": ts("2025-06-01 00:00:00")},
+        {"transaction_id": "A", "status": "SETTLED", "transaction_date": ts("2025-06-01 00:00:00"),
+         "loaded_at": ts("2025-06-20 00:00:00")},
+        {"transaction_id": "B", "status": "SETTLED", "transaction_date": ts("2025-06-01 00:00:00"),
+         "loaded_at": ts("2025-06-01 00:00:00")},
+        {"transaction_id": "B", **pending, "transaction_date": ts("2025-06-01 00:00:00"), "loaded_at": ts("2025-07-01 00:00:00")},
+        {"transaction_id": "C", **pending, "transaction_date": ts("2025-06-23 23:59:00"), "loaded_at": ts("2025-06-24 00:00:00")},
+        {"transaction_id": "D", **pending, "transaction_date": ts("2025-06-22 00:00:00"), "loaded_at": ts("2025-06-24 00:00:00")},
+        {"transaction_id": "E", **pending, "transaction_date": ts("2025-06-30 13:00:00"), "loaded_at": ts("2025-06-30 00:00:00")},
+        {"transaction_id": "F", "status": "Pending", "transaction_date": ts("2025-06-22 00:00:00"),
+         "loaded_at": ts("2025-06-24 00:00:00")},
+        {"transaction_id": "G", **pending, "transaction_date": ts("2025-01-01 00:00:00"), "loaded_at": ts("2025-01-02 00:00:00")},
+        {"transaction_id": "H", **pending, "transaction_date": ts("2025-05-01 00:00:00"), "loaded_at": ts("2025-05-02 00:00:00")},
+        {"transaction_id": "H", **pending, "transaction_date": ts("2025-05-01 00:00:00"), "loaded_at": ts("2025-05-02 00:00:00")},
+    ])
+    rows = settlement.pending_settlement_aging(txn, AS_OF).collect()
+    assert [tuple(r)[1:] for r in rows] == [(4, 40, 1, 1, 1, 1, 180)]
+    assert rows[0].program_code == "PRG_A"

@@ -162,3 +162,20 @@ def test_budget_utilization_is_per_month(spark):
     got = {(r.program_code, r.txn_month): r.budget_utilization_pct
            for r in extract.budget_utilization(monthly, progs).collect()}
     assert got == {("A", 5): 33.33, ("A", 6): 16.67, ("Z", 6): None, ("N", 6): None}
+
+
+def test_open_backlog_counts_cases_past_their_sla(spark):
+    from ledgerlens.operators import sla as sla_ops
+
+    team = {"assigned_team": "Team A"}
+    rows = cases(spark, [
+        {"case_id": "C1", "priority": "P1", "status": "Open", "created_date": ts("2025-06-30 07:00:00"), **team},
+        {"case_id": "C1", "priority": "P1", "status": "Open", "created_date": ts("2025-06-30 07:00:00"), **team},
+        {"case_id": "C2", "priority": "P1", "status": "Open", "created_date": ts("2025-06-30 08:00:00"), **team},
+        {"case_id": "C3", "priority": "P1", "status": "Escalated", "created_date": ts("2025-06-30 08:30:00"), **team},
+        {"case_id": "C4", "priority": "P1", "status": "Resolved", "created_date": ts("2025-06-01 08:00:00"), **team},
+        {"case_id": "C5", "priority": "P1", "status": "Open", "created_date": ts("2025-07-01 08:00:00"), **team},
+        {"case_id": "C6", "priority": "p2", "status": "Open", "created_date": ts("2024-01-01 08:00:00"), **team},
+    ])
+    got = [tuple(r) for r in sla_ops.open_case_backlog(rows, "2025-06-30 12:00:00").collect()]
+    assert got == [("P1", "Team A", 3, 1, 1, 33.33, 5), ("p2", "Team A", 1, 0, 0, 0.0, 13108)]
