@@ -51,3 +51,62 @@ def test_partitioning_does_not_change_the_extract(spark, rows, parts):
     one = Counter(tuple(r) for r in extract.monthly_metrics(base).collect())
     spread = extract.monthly_metrics(extract.date_dimensions(txn.repartition(parts), "2025-06-30 12:00:00"))
     assert Counter(tuple(r) for r in spread.collect()) == one
+
+
+days_june = st.integers(min_value=20, max_value=30).map(lambda day: d(f"2025-06-{day:02d}"))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["T1", "T2", "T3", "T4", None]), days_june), min_size=1, max_size=25),
+       st.lists(st.tuples(st.sampled_from(["T1", "T2", "T3", "T5", None]), days_june), max_size=25))
+def test_break_aging_equals_a_row_by_row_count(spark, src_rows, tgt_rows):
+    from ledgerlens.operators import reconcile as rc
+
+    run = d("2025-06-28")
+    src = frame(spark, schemas.EDL_TRANSACTIONS, [
+        {"transaction_id": t, "status": "S", "load_date": day} for t, day in src_rows])
+    tgt = frame(spark, schemas.REPORTING_TRANSACTIONS, [
+        {"transaction_id": t, "status": "S", "report_date": day} for t, day in tgt_rows])
+    want = {}
+    for t, day in src_rows:
+        if day > run:
+            continue
+        copies = [c for u, c in tgt_rows if t is not None and u == t and c <= run]
+        lag = (min(copies) - day).days if copies else None
+        row = want.setdefault(day, [0, 0, 0, 0, 0])
+        row[0] += 1
+        if lag is None:
+            row[4] += 1
+        else:
+            row[1 if lag <= 0 else 2 if lag == 1 else 3] += 1
+    got = {r.load_date: [r.source_rows, r.copied_same_day, r.copied_next_day, r.copied_later, r.still_missing]
+           for r in rc.recon_break_aging(src, tgt, run).collect()}
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["CRM", "HPOM"]), st.sampled_from([2, 14]),
+                          st.one_of(st.none(), st.integers(min_value=0, max_value=500)),
+                          st.sampled_from(["SUCCESS", "SUCCESS", "FAILED", None])), min_size=1, max_size=40))
+def test_volume_drift_baseline_equals_a_trailing_median(spark, loads):
+    import statistics
+    from datetime import datetime, timedelta
+
+    from ledgerlens.operators import settlement
+
+    rows = [{"load_id": i, "source_system": system, "record_count": count, "status": status,
+             "expected_load_time": datetime(2025, 6, 1, hour) + timedelta(days=i // 3),
+             "load_timestamp": datetime(2025, 6, 1, hour) + timedelta(days=i // 3)}
+            for i, (system, hour, count, status) in enumerate(loads)]
+    want = {}
+    for r in rows:
+        slot = sorted((x for x in rows if (x["source_system"], x["expected_load_time"].hour)
+                       == (r["source_system"], r["expected_load_time"].hour)),
+                      key=lambda x: (x["expected_load_time"], x["load_id"]))
+        at = slot.index(r)
+        ok = [x["record_count"] for x in slot[max(0, at - 7):at]
+              if x["status"] == "SUCCESS" and x["record_count"] is not None]
+        want[r["load_id"]] = (len(ok), float(statistics.median(ok)) if ok else None)
+    got = {r.load_id: (r.baseline_loads, r.baseline_records)
+           for r in settlement.load_volume_drift(frame(spark, schemas.EDL_LOAD_LOG, rows)).collect()}
+    assert got == want
