@@ -43,13 +43,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    try:
-        session.sparkContext.getCheckpointDir() or session.sparkContext.setCheckpointDir(
-            session.conf.get("spark.checkpoint.dir"))
-    except Exception:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(
+            session.conf.get("spark.checkpoint.dir", None) or os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
