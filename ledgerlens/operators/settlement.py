@@ -67,8 +67,13 @@ def settlement_gap_by(txn: DataFrame, by: str, as_of=DEFAULT_AS_OF, threshold_da
         F.count(gap).alias("_gap_n"),
         F.max(gap).alias("max_gap_days"),
     )
+    return _gap_figures(agg, by)
+
+
+def _gap_figures(agg: DataFrame, *keys: str) -> DataFrame:
+    """Share, integer mean and max from the per-group totals of ``settlement_gap_by``."""
     return agg.select(
-        by,
+        *keys,
         "total_transactions",
         "breach_count",
         percent_half_up(F.col("breach_count"), F.col("total_transactions"), 2).alias("breach_pct"),
@@ -78,6 +83,37 @@ def settlement_gap_by(txn: DataFrame, by: str, as_of=DEFAULT_AS_OF, threshold_da
     )
 
 
+def settlement_gap_by_tier(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF, threshold_days: int = 5,
+                           months: int = 3) -> DataFrame:
+    """The program gap analysis per partner tier, taken from each partner's current version.
+
+    Payments are first totalled per partner, so a partner holding a large share of them is one
+    row, and joined to one current row per partner; the totals are then combined per tier.
+    Payments whose partner is NULL, unknown or without a current tier form the NULL tier.
+    ``partner_count`` counts the partner ids with recent payments. Worst share first.
+    """
+    gap = F.col("gap")
+    per_partner = _recent(txn, as_of, months).select("partner_id", _gap().alias("gap")).groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(gap > F.lit(threshold_days)).alias("_b"),
+        F.sum(gap).alias("_s"),
+        F.count(gap).alias("_c"),
+        F.max(gap).alias("_m"),
+    )
+    tiers = latest_per_key(partners.select("partner_id", "updated_at", "partner_tier"), "partner_id", "updated_at")
+    agg = per_partner.join(tiers.select("partner_id", "partner_tier"), "partner_id", "left").groupBy("partner_tier").agg(
+        F.count("partner_id").alias("partner_count"),
+        F.sum("_n").alias("total_transactions"),
+        F.sum("_b").alias("breach_count"),
+        F.sum("_s").alias("_gap_sum"),
+        F.sum("_c").alias("_gap_n"),
+        F.max("_m").alias("max_gap_days"),
+    )
+    return _gap_figures(agg, "partner_tier", "partner_count").orderBy(
+        F.col("breach_pct").desc(), F.col("partner_tier").asc_nulls_last()
+    )
+
+
 def settlement_gap_by_program(txn: DataFrame, as_of=DEFAULT_AS_OF, threshold_days: int = 5,
                               months: int = 3) -> DataFrame:
     """Which programs most often settle late, worst share first."""

@@ -35,6 +35,10 @@ def settlement_gap_by_partner(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame
     return settlement.settlement_gap_by_partner(_t(spark, data_dir, "transactions"), as_of)
 
 
+def settlement_gap_by_tier(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return settlement.settlement_gap_by_tier(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "partners"), as_of)
+
+
 def top_breaching_partners(spark, data_dir, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     return settlement.top_breaching_partners(_t(spark, data_dir, "transactions"), as_of, k)
 

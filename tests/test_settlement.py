@@ -218,3 +218,23 @@ def test_pending_aging_uses_the_version_known_at_as_of(spark):
     rows = settlement.pending_settlement_aging(txn, AS_OF).collect()
     assert [tuple(r)[1:] for r in rows] == [(4, 40, 1, 1, 1, 1, 180)]
     assert rows[0].program_code == "PRG_A"
+
+
+def test_gap_by_tier_uses_the_current_partner_version(spark):
+    day = {"transaction_date": ts("2025-06-01 10:00:00")}
+    txn = transactions(spark, [
+        {"partner_id": "P1", **day, "settlement_date": ts("2025-06-09 09:00:00")},
+        {"partner_id": "P1", **day, "settlement_date": ts("2025-06-03 09:00:00")},
+        {"partner_id": "P1", **day, "settlement_date": None},
+        {"partner_id": "P2", **day, "settlement_date": ts("2025-06-02 09:00:00")},
+        {"partner_id": None, **day, "settlement_date": ts("2025-06-20 09:00:00")},
+        {"partner_id": "P9", **day, "settlement_date": ts("2025-06-01 11:00:00")},
+        {"partner_id": "P1", "transaction_date": ts("2025-01-01 10:00:00"), "settlement_date": ts("2025-03-01 10:00:00")},
+    ])
+    dims = partners(spark, [
+        {"partner_id": "P1", "partner_tier": "Bronze", "updated_at": ts("2024-01-01 00:00:00")},
+        {"partner_id": "P1", "partner_tier": "Gold", "updated_at": ts("2025-01-01 00:00:00")},
+        {"partner_id": "P2", "partner_tier": None},
+    ])
+    got = [tuple(r) for r in settlement.settlement_gap_by_tier(txn, dims, AS_OF).collect()]
+    assert got == [("Gold", 1, 3, 1, 33.33, 5, 8), (None, 2, 3, 1, 33.33, 6, 19)]
