@@ -52,3 +52,27 @@ def test_reconciliation_date_filter_is_pushed(spark, small_dir):
 def test_extract_meets_monthly_measures_without_shuffling_facts(spark, small_dir):
     text = plan(reports.bi_extract(spark, small_dir))
     assert "BroadcastHashJoin" in text
+
+
+def test_break_aging_combines_both_sides_before_the_join(spark, small_dir):
+    text = plan(reports.recon_break_aging(spark, small_dir))
+    assert "partial_count(1)" in text and "partial_min(report_date" in text
+    assert "LessThanOrEqual(load_date,2025-06-30)" in text and "LessThanOrEqual(report_date,2025-06-30)" in text
+
+
+def test_version_conflicts_reduce_payments_before_the_join(spark, small_dir):
+    text = plan(reports.partner_version_conflicts(spark, small_dir))
+    assert "partial_min(transaction_date" in text
+    assert "EqualTo(status,PENDING)" in text
+
+
+def test_pending_aging_reads_only_what_it_labels(spark, small_dir):
+    text = plan(reports.pending_settlement_aging(spark, small_dir))
+    read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert read and all("partner_id" not in line and "settlement_date" not in line for line in read)
+    assert "LessThanOrEqual(loaded_at,2025-06-30T12:00)" in text
+
+
+def test_gap_by_tier_totals_payments_per_partner_before_the_join(spark, small_dir):
+    text = plan(reports.settlement_gap_by_tier(spark, small_dir))
+    assert "partial_count(1)" in text and "GreaterThanOrEqual(transaction_date,2025-03-30T12:00)" in text
