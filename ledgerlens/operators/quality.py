@@ -197,16 +197,23 @@ def transaction_revisions(txn: DataFrame, key: str = "transaction_id", version_c
 
     ``versions`` counts distinct ``loaded_at`` values (exact repeats are one version); the
     distinct counts show whether status, amount or partner moved between versions.
+
+    An id has several versions exactly when its earliest and latest ``loaded_at`` differ, so
+    those ids are found first with a plain min/max aggregate, and the distinct counts (which
+    copy each row once per counted column) run only on the rows of revised ids.
     """
-    return (
+    revised = (
         txn.groupBy(key)
-        .agg(
-            F.count_distinct(version_col).alias("versions"),
-            F.count_distinct("status").alias("distinct_statuses"),
-            F.count_distinct("incentive_amount").alias("distinct_amounts"),
-            F.count_distinct("partner_id").alias("distinct_partners"),
-            F.min(version_col).alias("first_loaded_at"),
-            F.max(version_col).alias("last_loaded_at"),
-        )
-        .where(F.col("versions") > 1)
+        .agg(F.min(version_col).alias("_first"), F.max(version_col).alias("_last"))
+        .where(F.col("_first") < F.col("_last"))
+        .select(key)
+    )
+    rows = txn.select(key, version_col, "status", "incentive_amount", "partner_id").join(revised, key, "left_semi")
+    return rows.groupBy(key).agg(
+        F.count_distinct(version_col).alias("versions"),
+        F.count_distinct("status").alias("distinct_statuses"),
+        F.count_distinct("incentive_amount").alias("distinct_amounts"),
+        F.count_distinct("partner_id").alias("distinct_partners"),
+        F.min(version_col).alias("first_loaded_at"),
+        F.max(version_col).alias("last_loaded_at"),
     )
