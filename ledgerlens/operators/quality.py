@@ -60,16 +60,24 @@ def exact_duplicate_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys`` (a NULL key matches a NULL key)."""
+    wanted = keys.select(F.col(key).alias("_wanted"))
+    return df.join(wanted, df[key].eqNullSafe(wanted["_wanted"]), "left_semi")
+
+
 def source_duplicate_keys(source: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Ids delivered more than once, and whether the copies disagree on amount or load date."""
-    return (
-        source.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("duplicate_count"),
-            F.count_distinct("incentive_amount").alias("distinct_amounts"),
-            F.count_distinct("load_date").alias("distinct_load_dates"),
-        )
-        .where(F.col("duplicate_count") > 1)
+    """Ids delivered more than once, and whether the copies disagree on amount or load date.
+
+    Repeated ids are found first with a plain count; the distinct counts (which copy each row
+    once per counted column) run only on their rows.
+    """
+    repeated = source.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    rows = rows_of_keys(source.select(key, "incentive_amount", "load_date"), repeated, key)
+    return rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("duplicate_count"),
+        F.count_distinct("incentive_amount").alias("distinct_amounts"),
+        F.count_distinct("load_date").alias("distinct_load_dates"),
     )
 
 
@@ -208,7 +216,7 @@ def transaction_revisions(txn: DataFrame, key: str = "transaction_id", version_c
         .where(F.col("_first") < F.col("_last"))
         .select(key)
     )
-    rows = txn.select(key, version_col, "status", "incentive_amount", "partner_id").join(revised, key, "left_semi")
+    rows = rows_of_keys(txn.select(key, version_col, "status", "incentive_amount", "partner_id"), revised, key)
     return rows.groupBy(key).agg(
         F.count_distinct(version_col).alias("versions"),
         F.count_distinct("status").alias("distinct_statuses"),

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 
 from ledgerlens.operators import anomaly, quality
-from tests.builders import partners, transactions, ts
+from tests.builders import d, partners, source, transactions, ts
 
 AS_OF = "2025-06-30 12:00:00"
 
@@ -129,3 +129,22 @@ def test_status_shares(spark):
     assert got == {"SETTLED": (5, 62.5), "settled": (1, 12.5), None: (2, 25.0)}
     mix = {r.status: r.pct for r in quality.status_mix(txn).collect()}
     assert mix == {"SETTLED": 83.3, "settled": 16.7}
+
+
+def test_repeated_and_revised_ids_keep_the_null_id_group(spark):
+    src = source(spark, [
+        {"transaction_id": None, "incentive_amount": 1}, {"transaction_id": None, "incentive_amount": 2},
+        {"transaction_id": "A", "incentive_amount": 1},
+        {"transaction_id": "A", "incentive_amount": 1, "load_date": d("2025-06-29")},
+        {"transaction_id": "B", "incentive_amount": 1},
+    ])
+    got = {r.transaction_id: tuple(r)[1:] for r in quality.source_duplicate_keys(src).collect()}
+    assert got == {"A": (2, 1, 2), None: (2, 2, 1)}
+    txn = transactions(spark, [
+        {"transaction_id": None, "loaded_at": ts("2025-06-01 00:00:00")},
+        {"transaction_id": None, "loaded_at": ts("2025-06-02 00:00:00"), "status": "PENDING"},
+        {"transaction_id": "C", "loaded_at": ts("2025-06-01 00:00:00")},
+        {"transaction_id": "C", "loaded_at": ts("2025-06-01 00:00:00")},
+    ])
+    got = {r.transaction_id: tuple(r)[1:5] for r in quality.transaction_revisions(txn).collect()}
+    assert got == {None: (2, 2, 1, 1)}
