@@ -246,3 +246,38 @@ def recon_break_aging(source: DataFrame, target: DataFrame, run_date=DEFAULT_RUN
         percent_half_up(F.col("still_missing"), F.col("source_rows"), 2).alias("missing_pct"),
         "max_copy_lag_days", age.alias("age_days"), state.alias("break_state"),
     ).orderBy(F.col("load_date").desc())
+
+
+def recon_health_by_program(source: DataFrame, target: DataFrame, first="2025-06-01", last="2025-06-30",
+                            key: str = "program_code") -> DataFrame:
+    """Per program over the run dates ``first`` to ``last``: on how many dates its totals matched,
+    differed or had a side missing, the total absolute amount variance and the worst date, to
+    show which programs reconcile badly over a period rather than on one day.
+
+    Each (date, program) is labelled as ``recon_summary`` labels it; only dates with rows on
+    either side count. NULL programs never pair, so their group holds one result per side and
+    date. The worst date has the largest absolute amount variance; ties, and a group whose
+    variances are all unknown, go to the latest date. Both sides are aggregated per (date,
+    program) before the join, so the daily pairs are few whatever the number of rows.
+    """
+    lo, hi = date_literal(first), date_literal(last)
+    daily = reconcile_by_date(source.where(F.col("load_date").between(lo, hi)),
+                              target.where(F.col("report_date").between(lo, hi)), key)
+    status = F.col("reconciliation_status")
+    variance = F.abs(F.col("amount_variance"))
+    agg = daily.groupBy(key).agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(status == "MATCHED").alias("matched"),
+        F.count_if(status == "VARIANCE").alias("variance"),
+        F.count_if(status == "MISSING_IN_TARGET").alias("missing_in_target"),
+        F.count_if(status == "MISSING_IN_SOURCE").alias("missing_in_source"),
+        F.sum(variance).cast(MONEY_TOTAL).alias("total_abs_amount_variance"),
+        F.max(F.struct(variance.alias("v"), F.col("run_date").alias("d"))).alias("_worst"),
+    )
+    return agg.select(
+        key, "results", "matched", "variance", "missing_in_target", "missing_in_source",
+        percent_half_up(F.col("matched"), F.col("results"), 2).alias("matched_pct"),
+        "total_abs_amount_variance",
+        F.col("_worst.d").alias("worst_date"),
+        F.col("_worst.v").cast(MONEY_TOTAL).alias("worst_abs_amount_variance"),
+    ).orderBy(F.col("matched_pct").asc(), F.col(key).asc_nulls_last())

@@ -169,6 +169,11 @@ def recon_break_aging(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return reconcile.recon_break_aging(_t(spark, data_dir, "edl_transactions"), _t(spark, data_dir, "reporting_transactions"), run_date)
 
 
+def recon_health_by_program(spark, data_dir, first="2025-06-01", last="2025-06-30") -> DataFrame:
+    return reconcile.recon_health_by_program(_t(spark, data_dir, "edl_transactions"),
+                                             _t(spark, data_dir, "reporting_transactions"), first, last)
+
+
 def recon_status_matrix(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     return reconcile.recon_status_matrix(
         _t(spark, data_dir, "edl_transactions"), _t(spark, data_dir, "reporting_transactions"), run_date

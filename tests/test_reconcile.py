@@ -126,3 +126,25 @@ def test_break_aging_separates_late_copies_from_lost_rows(spark):
         d("2025-06-28"): (5, 1, 1, 1, 2, 40.0, 2, 2, "LOST"),
     }
     assert [r.load_date for r in rows] == [d("2025-06-30"), d("2025-06-29"), d("2025-06-28")]
+
+
+def test_health_counts_each_dates_label_and_picks_the_latest_worst_date(spark):
+    s = source(spark, [
+        {"transaction_id": "1", "program_code": "A", "incentive_amount": 10, "load_date": d("2025-06-01")},
+        {"transaction_id": "2", "program_code": "A", "incentive_amount": 10, "load_date": d("2025-06-02")},
+        {"transaction_id": "3", "program_code": "A", "incentive_amount": 10, "load_date": d("2025-06-03")},
+        {"transaction_id": "4", "program_code": "B", "incentive_amount": 7, "load_date": d("2025-06-01")},
+        {"transaction_id": "5", "program_code": "A", "incentive_amount": 99, "load_date": d("2025-07-01")},
+    ])
+    t = target(spark, [
+        {"transaction_id": "1", "program_code": "A", "incentive_amount": 10, "report_date": d("2025-06-01")},
+        {"transaction_id": "2", "program_code": "A", "incentive_amount": 5, "report_date": d("2025-06-02")},
+        {"transaction_id": "3", "program_code": "A", "incentive_amount": 15, "report_date": d("2025-06-03")},
+        {"transaction_id": "6", "program_code": "C", "incentive_amount": 1, "report_date": d("2025-06-05")},
+    ])
+    got = {r.program_code: tuple(r)[1:] for r in reconcile.recon_health_by_program(s, t).collect()}
+    assert got == {
+        "A": (3, 1, 2, 0, 0, 33.33, 10, d("2025-06-03"), 5),
+        "B": (1, 0, 0, 1, 0, 0.0, None, d("2025-06-01"), None),
+        "C": (1, 0, 0, 0, 1, 0.0, None, d("2025-06-05"), None),
+    }
