@@ -198,3 +198,41 @@ def settlement_tier_mix(txn: DataFrame, as_of=DEFAULT_AS_OF, years: int = 2,
     )
     program_rows = F.sum("record_count").over(Window.partitionBy("program_code"))
     return counts.withColumn("pct_of_program", percent_half_up(F.col("record_count"), program_rows, 2))
+
+
+def budget_burn(txn: DataFrame, programs: DataFrame, statuses: Sequence[str] = ("SETTLED", "PENDING")) -> DataFrame:
+    """Per program and calendar month: spend, spend dated outside the program's period, and the
+    running total of spend against the program's whole budget, to show when a budget runs out.
+
+    Spend is the amount of rows whose status is one of ``statuses`` (exact match); rows without
+    a program or a transaction date belong to no program month and are left out. A row is
+    outside the period when its day is before ``start_date`` or after ``end_date``; unknown
+    bounds leave it inside. The cumulative share is rounded half away from zero and is NULL
+    for a zero or missing budget. Spend is first totalled per (program, day), so the program
+    table meets one row per program and day, and the running total is a window over the
+    monthly rows of one program.
+    """
+    day = F.col("transaction_date").cast("date")
+    daily = (
+        txn.where(F.col("status").isin(list(statuses)) & F.col("program_code").isNotNull()
+                  & F.col("transaction_date").isNotNull())
+        .groupBy("program_code", day.alias("_day"))
+        .agg(F.sum("incentive_amount").alias("_spend"))
+    )
+    dims = programs.select("program_code", "start_date", "end_date", "budget_amount")
+    outside = (F.col("_day") < F.col("start_date")) | (F.col("_day") > F.col("end_date"))
+    monthly = daily.join(dims, "program_code", "left").groupBy(
+        "program_code", F.year("_day").alias("txn_year"), F.month("_day").alias("txn_month")
+    ).agg(
+        F.sum("_spend").cast(MONEY_TOTAL).alias("monthly_spend"),
+        F.coalesce(F.sum(F.when(outside, F.col("_spend"))), F.lit(0)).cast(MONEY_TOTAL).alias("out_of_period_spend"),
+        F.max("budget_amount").alias("budget_amount"),
+    )
+    so_far = Window.partitionBy("program_code").orderBy("txn_year", "txn_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cumulative = F.sum("monthly_spend").over(so_far).cast(MONEY_TOTAL)
+    return monthly.withColumn("cumulative_spend", cumulative).select(
+        *MONTH_KEYS, "monthly_spend", "out_of_period_spend", "cumulative_spend", "budget_amount",
+        _utilization(F.col("cumulative_spend"), F.col("budget_amount")).alias("cumulative_utilization_pct"),
+        F.coalesce(F.col("cumulative_spend") > F.col("budget_amount"), F.lit(False)).alias("budget_exceeded"),
+    ).orderBy(*MONTH_KEYS)

@@ -291,6 +291,10 @@ def bi_extract(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
                               _t(spark, data_dir, "programs"), as_of)
 
 
+def budget_burn(spark, data_dir) -> DataFrame:
+    return extract.budget_burn(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "programs"))
+
+
 def weekly_program_volume(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return extract.weekly_program_volume(_t(spark, data_dir, "transactions"), as_of)
 

@@ -179,3 +179,26 @@ def test_open_backlog_counts_cases_past_their_sla(spark):
     ])
     got = [tuple(r) for r in sla_ops.open_case_backlog(rows, "2025-06-30 12:00:00").collect()]
     assert got == [("P1", "Team A", 3, 1, 1, 33.33, 5), ("p2", "Team A", 1, 0, 0, 0.0, 13108)]
+
+
+def test_budget_burn_runs_a_total_against_the_whole_budget(spark):
+    rows = [
+        {"program_code": "A", "transaction_date": ts("2025-01-10 10:00:00"), "incentive_amount": 40},
+        {"program_code": "A", "transaction_date": ts("2025-01-11 10:00:00"), "incentive_amount": 10, "status": "ERROR"},
+        {"program_code": "A", "transaction_date": ts("2025-02-15 23:00:00"), "incentive_amount": 30, "status": "PENDING"},
+        {"program_code": "A", "transaction_date": ts("2025-02-16 00:00:00"), "incentive_amount": 20},
+        {"program_code": "A", "transaction_date": ts("2025-03-01 10:00:00"), "incentive_amount": 30},
+        {"program_code": "A", "transaction_date": ts("2025-03-02 10:00:00"), "incentive_amount": 99, "status": "settled"},
+        {"program_code": "A", "transaction_date": None, "incentive_amount": 99},
+        {"program_code": "Z", "transaction_date": ts("2025-01-05 10:00:00"), "incentive_amount": 5},
+    ]
+    progs = programs(spark, [{"program_code": "A", "start_date": ts("2025-01-01 00:00:00").date(),
+                              "end_date": ts("2025-02-15 00:00:00").date(), "budget_amount": 100}])
+    got = [tuple(r) for r in extract.budget_burn(transactions(spark, rows), progs).collect()]
+    assert [(p, y, m, float(a), float(o), float(c), None if b is None else float(b), pct, over)
+            for p, y, m, a, o, c, b, pct, over in got] == [
+        ("A", 2025, 1, 40.0, 0.0, 40.0, 100.0, 40.0, False),
+        ("A", 2025, 2, 50.0, 20.0, 90.0, 100.0, 90.0, False),
+        ("A", 2025, 3, 30.0, 30.0, 120.0, 100.0, 120.0, True),
+        ("Z", 2025, 1, 5.0, 0.0, 5.0, None, None, False),
+    ]
