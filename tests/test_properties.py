@@ -110,3 +110,26 @@ def test_volume_drift_baseline_equals_a_trailing_median(spark, loads):
     got = {r.load_id: (r.baseline_loads, r.baseline_records)
            for r in settlement.load_volume_drift(frame(spark, schemas.EDL_LOAD_LOG, rows)).collect()}
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(min_value=1, max_value=12),
+                          st.sampled_from(["SETTLED", "PENDING", "ERROR"]), amounts), min_size=1, max_size=40))
+def test_budget_burn_running_total_ends_at_the_whole_spend(spark, rows):
+    from collections import defaultdict
+
+    txn = transactions(spark, [{"program_code": p, "status": s, "incentive_amount": a,
+                                "transaction_date": ts(f"2024-{m:02d}-15 10:00:00")} for p, m, s, a in rows])
+    progs = frame(spark, schemas.PROGRAMS, [{"program_code": "A", "budget_amount": Decimal("1000.00")}])
+    got = extract.budget_burn(txn, progs).collect()
+    spend = defaultdict(Decimal)
+    for p, m, s, a in rows:
+        if p is not None and s in ("SETTLED", "PENDING"):
+            spend[p] += a
+    last = {}
+    running = defaultdict(Decimal)
+    for r in got:
+        running[r.program_code] += r.monthly_spend
+        assert r.cumulative_spend == running[r.program_code]
+        last[r.program_code] = r.cumulative_spend
+    assert last == dict(spend)
