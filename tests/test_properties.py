@@ -133,3 +133,35 @@ def test_budget_burn_running_total_ends_at_the_whole_spend(spark, rows):
         assert r.cumulative_spend == running[r.program_code]
         last[r.program_code] = r.cumulative_spend
     assert last == dict(spend)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["A", "B"]), st.lists(st.tuples(
+    st.integers(min_value=0, max_value=40), st.sampled_from(["PENDING", "SETTLED"]),
+    st.integers(min_value=0, max_value=200)), min_size=1, max_size=3, unique_by=lambda v: v[0])),
+    min_size=1, max_size=15))
+def test_pending_aging_equals_a_per_payment_count(spark, payments):
+    from datetime import timedelta
+
+    from ledgerlens.operators import settlement
+
+    as_of = ts("2025-06-30 12:00:00")
+    rows, want = [], {}
+    for i, (program, versions) in enumerate(payments):
+        for load_day, status, age in versions:
+            rows.append({"transaction_id": f"T{i}", "program_code": program, "status": status,
+                         "loaded_at": ts("2025-06-01 00:00:00") + timedelta(days=load_day),
+                         "transaction_date": as_of - timedelta(days=age) + timedelta(days=5)})
+        known = [r for r in rows if r["transaction_id"] == f"T{i}" and r["loaded_at"] <= as_of]
+        if not known:
+            continue
+        latest = max(known, key=lambda r: r["loaded_at"])
+        if latest["status"] == "PENDING" and latest["transaction_date"] <= as_of:
+            waited = (as_of.date() - latest["transaction_date"].date()).days
+            counts = want.setdefault(program, [0, 0, 0, 0, 0])
+            counts[0] += 1
+            counts[1 if waited <= 7 else 2 if waited <= 30 else 3 if waited <= 90 else 4] += 1
+    got = {r.program_code: [r.pending_payments, r.age_0_7_days, r.age_8_30_days, r.age_31_90_days,
+                            r.age_over_90_days]
+           for r in settlement.pending_settlement_aging(transactions(spark, rows), as_of).collect()}
+    assert got == want
