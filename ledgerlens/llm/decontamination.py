@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.textarrays import LOWER, mix, slices, text_bytes
+from ledgerlens.llm.textarrays import LOWER, slices, text_bytes
 from ledgerlens.sources.tables import table_path
 
 Q = 12
@@ -102,13 +102,13 @@ class Items:
             edits, end = align(pattern, data[low:int(offsets[text + 1])][:len(pattern) + 4 * budget + 1], budget)
             if edits <= budget:
                 back = data[max(int(offsets[text]), low + end - len(pattern) - budget):low + end][::-1]
-                length = align(pattern[::-1], np.append(back, np.zeros(0, np.uint8)), 0)[1] if not edits else _length(pattern, back, edits)
+                length = _length(pattern, back) if edits else len(pattern)
                 last[which] = start + max(budget, 1)
                 yield text, which, edits, low + end - length - int(offsets[text]), low + end - int(offsets[text])
 
 
-def _length(pattern: np.ndarray, back: np.ndarray, edits: int) -> int:
-    """How many bytes of ``back``, from its beginning, the reversed pattern takes with so many edits."""
+def _length(pattern: np.ndarray, back: np.ndarray) -> int:
+    """How many bytes of ``back``, from its beginning, the reversed pattern matches best."""
     row, steps = np.arange(len(back) + 1), np.arange(len(back) + 1)
     for i, byte in enumerate(pattern[::-1]):
         best = np.append(i + 1, np.minimum(row[:-1] + (back != byte), row[1:] + 1))
