@@ -157,8 +157,9 @@ def links(docs: DataFrame, sketches: DataFrame, percent: int, block: int = 1 <<
     chosen = materialize(members.join(sizes, "family").select("doc_id", "node", "family", "blocks"), "near-families")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # The texts are dealt by id whatever the size of the other side, so that the cost grows evenly.
     return (
-        docs.join(chosen, "doc_id").select("node", "text", "family", "blocks")
+        docs.join(chosen.hint("merge"), "doc_id").select("node", "text", "family", "blocks")
         .mapInArrow(_sets, "node long, family long, blocks int, shingles binary")
         .withColumn("own", own).withColumn("other", other)
         .groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
