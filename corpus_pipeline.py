@@ -34,7 +34,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies, and repeated rows once."""
     copies = materialize(
         near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct(), "pipeline-copies")
-    rest = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    rest = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
     repeated = materialize(repeated, "pipeline-repeated")
     once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
