@@ -28,7 +28,10 @@ PATTERNS = {
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.|$)){4}$"
 TERM = r"(?<![\p{L}\p{N}@._-])\p{L}{3,}+(?![\p{N}@_]|[.-][\p{L}\p{N}])"
 SPAN = "array<struct<start:bigint,end:bigint,value:string>>"
-NO_SPANS = F.expr(f"cast(array() as {SPAN})")
+
+
+def no_spans() -> Column:
+    return F.expr(f"cast(array() as {SPAN})")
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -39,7 +42,7 @@ def match_spans(text: Column, pattern: str) -> Column:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
     pieces = F.zip_with(gaps, matches, lambda gap, value: F.struct(F.length(gap).cast("long").alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), NO_SPANS.alias("found"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), no_spans().alias("found"))
 
     def step(done, piece):
         begin = done["at"] + piece["gap"]
@@ -47,7 +50,7 @@ def match_spans(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(NO_SPANS)
+    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(no_spans())
 
 
 def _digits(value: Column) -> Column:
@@ -129,7 +132,7 @@ def with_spans(docs: DataFrame, window: int = 64, min_contexts: int = 3, general
         .agg(F.sort_array(F.collect_set(F.struct("t.start", "t.end", F.col("put").alias("value")))).alias("terms")),
         "disclosure-terms")
     same = (F.xxhash64("body") == F.col("body_hash")) & (F.length("body") == F.col("body_length"))
-    return found.join(terms, same, "left").select("row", "body", *PATTERNS, F.coalesce("terms", NO_SPANS).alias("terms"))
+    return found.join(terms, same, "left").select("row", "body", *PATTERNS, F.coalesce("terms", no_spans()).alias("terms"))
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:
@@ -148,7 +151,7 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
         return F.when(overlaps, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))) \
             .otherwise(F.concat(done, F.array(s)))
 
-    apart = found.withColumn("all", F.aggregate("all", NO_SPANS, join))
+    apart = found.withColumn("all", F.aggregate("all", no_spans(), join))
 
     def piece(s, i):
         begin = F.coalesce(F.get("all", i - 1)["end"], F.lit(0)).cast("int")

@@ -51,6 +51,9 @@ class PieceLattice:
         room, arcs = ends - np.arange(len(data)), []
         for n in range(LONGEST):
             keys = self.keys[self.first[n]:self.first[n + 1]]
+            if not len(keys):
+                arcs.append(np.full(len(data), -1))
+                continue
             gram = eight & MASKS[n]
             at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
             arcs.append(np.where((keys[at] == gram) & (room > n), at + self.first[n], -1))
