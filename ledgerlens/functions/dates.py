@@ -13,9 +13,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_MINUTE = 60_000_000
-_EPOCH = "1970-01-01 00:00:00"
 
 
 def resolve_as_of(as_of: str | datetime | date) -> datetime:
@@ -81,21 +78,32 @@ def day_boundaries_crossed(start: Column, end: Column) -> Column:
     return F.datediff(end.cast("date"), start.cast("date"))
 
 
-def _floor_div(numerator: Column, divisor: int) -> Column:
-    # Decimal division keeps the quotient exact enough that floor never rounds across an integer.
-    return F.floor(numerator.cast("decimal(20,0)") / F.lit(divisor).cast("decimal(12,0)")).cast("bigint")
+def elapsed_whole_days(start: Column, end: Column) -> Column:
+    """Elapsed time from ``start`` to ``end`` in whole 24-hour days, floored (23:59 -> 00:01 is 0).
 
+    Worked out from calendar parts, so no session time zone can shift it.
+    """
+    start, end = as_timestamp(start), as_timestamp(end)
+    early = F.struct(minute_index(end) % 1440, _seconds(end)) < F.struct(minute_index(start) % 1440, _seconds(start))
+    return (day_boundaries_crossed(start, end) - F.when(early, 1).otherwise(0)).cast("bigint")
 
-def elapsed_whole_days(start: Column, end: Column) -> Column:
-    """Elapsed time from ``start`` to ``end`` in whole 24-hour days, floored (23:59 -> 00:01 is 0)."""
-    micros = F.timestamp_diff("MICROSECOND", as_timestamp(start), as_timestamp(end))
-    return _floor_div(micros, MICROS_PER_DAY)
+
+def elapsed_whole_hours(start: Column, end: Column) -> Column:
+    """Elapsed time from ``start`` to ``end`` in whole hours, floored."""
+    start, end = as_timestamp(start), as_timestamp(end)
+    early = F.struct(F.minute(end), _seconds(end)) < F.struct(F.minute(start), _seconds(start))
+    hours = day_boundaries_crossed(start, end) * 24 + F.hour(end) - F.hour(start)
+    return (hours - F.when(early, 1).otherwise(0)).cast("bigint")
+
+
+def _seconds(ts: Column) -> Column:
+    return F.extract(F.lit("SECONDS"), ts)
 
 
 def minute_index(ts: Column) -> Column:
     """Minutes since the epoch of the minute that holds ``ts`` (time zone independent)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), as_timestamp(ts))
-    return _floor_div(micros, MICROS_PER_MINUTE)
+    ts = as_timestamp(ts)
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
 
 
 def minute_boundaries_crossed(start: Column, end: Column) -> Column:

@@ -22,7 +22,7 @@ from ledgerlens.functions.dates import (
 from ledgerlens.functions.numeric import percent_half_up
 from ledgerlens.functions.rules import DEFAULT_TIER_BOUNDS, TIER_LABELS
 from ledgerlens.functions.rules import settlement_tier as tier_of
-from ledgerlens.sources.workspace import broadcast_if_bounded
+from ledgerlens.sources.workspace import materialize
 
 DEFAULT_AS_OF = "2025-06-30 12:00:00"
 MONEY_TOTAL = "decimal(28,2)"
@@ -30,8 +30,6 @@ PAYMENT_COLUMNS = ["transaction_id", "partner_id", "program_code", "incentive_am
                    "transaction_date", "settlement_date"]
 PARTNER_ATTRIBUTES = ["partner_name", "partner_tier", "region", "country", "partner_type"]
 MONTH_KEYS = ["program_code", "txn_year", "txn_month"]
-# Program-months a monthly table may hold before it is joined without a broadcast.
-MONTHLY_BROADCAST_ROWS = 200_000
 
 
 def base_window(txn: DataFrame, as_of=DEFAULT_AS_OF, years: int = 2) -> DataFrame:
@@ -110,9 +108,15 @@ def monthly_metrics(base: DataFrame) -> DataFrame:
 
 
 def _utilization(total: F.Column, budget: F.Column) -> F.Column:
-    """100 * total / budget rounded half away from zero; NULL for a zero or missing budget."""
-    ratio = F.try_divide(total.cast("decimal(30,2)") * F.lit(100), F.when(budget != 0, budget))
-    return F.round(ratio, 2).cast("double")
+    """100 * total / budget rounded half away from zero; NULL for a zero or missing budget.
+
+    Worked out in whole cents: adding half a unit and dropping the remainder rounds once, exactly.
+    """
+    part = (F.abs(total) * 100).cast("decimal(30,0)") * F.lit(20000).cast("decimal(5,0)")
+    whole = (F.abs(F.when(budget != 0, budget)) * 100).cast("decimal(20,0)")
+    double_whole, rounded_up = whole * F.lit(2).cast("decimal(1,0)"), part + whole
+    hundredths = (rounded_up - rounded_up % double_whole) / double_whole
+    return F.signum(total) * F.signum(budget) * hundredths.cast("double") / 100
 
 
 def budget_utilization(monthly: DataFrame, programs: DataFrame) -> DataFrame:
@@ -138,8 +142,7 @@ def bi_extract(txn: DataFrame, partners: DataFrame, programs: DataFrame, as_of=D
     """The flat extract, one row per enriched transaction, newest first.
 
     The monthly measures hold one row per program-month. They are written once to the shared
-    checkpoint folder and broadcast only when that row count is within a fixed bound, so the
-    wide fact rows are never shuffled to meet them; past the bound a shuffle join is used.
+    checkpoint folder, so the planner knows their true size when it chooses the join.
     ``ordered=False`` skips the final global sort when the extract is only written to files.
     """
     base = date_dimensions(txn, as_of, years)
@@ -150,7 +153,7 @@ def bi_extract(txn: DataFrame, partners: DataFrame, programs: DataFrame, as_of=D
         F.col("active_partners").alias("monthly_active_partners"),
         F.col("error_count").alias("monthly_error_count"),
     )
-    monthly = broadcast_if_bounded(monthly, MONTHLY_BROADCAST_ROWS, "bi_extract_monthly")
+    monthly = materialize(monthly, "bi_extract_monthly")
     rows = settlement_tier(dimension_enrich(base, partners, programs)).join(monthly, MONTH_KEYS, "left")
     out = rows.withColumn(
         "budget_utilization_pct", _utilization(F.col("monthly_total_incentive"), F.col("program_budget"))
@@ -172,14 +175,15 @@ def weekly_program_volume(txn: DataFrame, as_of=DEFAULT_AS_OF, years: int = 2) -
 def partner_tier_monthly(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF, years: int = 2) -> DataFrame:
     """Monthly volume per active-partner tier and region; unknown partners form NULL groups."""
     ts = F.col("transaction_date")
-    base = base_window(txn, as_of, years).select(
-        "partner_id", "incentive_amount", F.year(ts).alias("txn_year"), F.month(ts).alias("txn_month")
-    )
+    # One row per partner and month meets the partners, however many payments a partner has.
+    monthly = base_window(txn, as_of, years).groupBy(
+        "partner_id", F.year(ts).alias("txn_year"), F.month(ts).alias("txn_month")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.sum("incentive_amount").alias("amount"))
     return (
-        enrich_partners(base, partners)
+        enrich_partners(monthly, partners)
         .groupBy("partner_tier", "region", "txn_year", "txn_month")
-        .agg(F.count(F.lit(1)).alias("transaction_count"),
-             F.sum("incentive_amount").cast(MONEY_TOTAL).alias("total_incentive"),
+        .agg(F.sum("rows").alias("transaction_count"),
+             F.sum("amount").cast(MONEY_TOTAL).alias("total_incentive"),
              F.count_distinct("partner_id").alias("partner_count"))
     )
 

@@ -183,12 +183,22 @@ def eligibility_check(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF,
 def eligibility_by_partner(txn: DataFrame, partners: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3,
                            status: str = "PENDING") -> DataFrame:
     """Per partner, how many labelled rows fall before, after or inside the range."""
-    labelled = eligibility_check(txn, partners, as_of, months, status)
-    s = F.col("eligibility_status")
-    return labelled.groupBy("partner_id").agg(
-        F.count_if(s == "BEFORE_ELIGIBILITY").alias("before_count"),
-        F.count_if(s == "AFTER_ELIGIBILITY").alias("after_count"),
-        F.count_if(s == "IN_SCOPE").alias("in_scope_count"),
+    # A label depends only on the day and on whether the time is past midnight. So one row for
+    # each of these meets the partner table, however many payments a partner has.
+    ts = F.col("transaction_date")
+    days = _recent(txn, as_of, months).where(F.col("status") == F.lit(status)).groupBy(
+        "partner_id", ts.cast("date").alias("day"), (ts > as_timestamp(ts.cast("date"))).alias("past_midnight")
+    ).agg(F.max(ts).alias("transaction_date"), F.count(F.lit(1)).alias("payments"))
+    ranges = partners.select("partner_id", "eligibility_start_date", "eligibility_end_date")
+    label = eligibility_label(ts, F.col("eligibility_start_date"), F.col("eligibility_end_date"))
+
+    def payments(status: str) -> F.Column:
+        return F.sum(F.when(label == status, F.col("payments")).otherwise(0)).cast("bigint")
+
+    return days.join(ranges, "partner_id").groupBy("partner_id").agg(
+        payments("BEFORE_ELIGIBILITY").alias("before_count"),
+        payments("AFTER_ELIGIBILITY").alias("after_count"),
+        payments("IN_SCOPE").alias("in_scope_count"),
     )
 
 
@@ -292,8 +302,8 @@ def system_flow_check(load_log: DataFrame, upstream: str = "CRM", downstream: st
 
     Only successful loads count toward records; failed and partial loads are counted apart.
     System names match exactly. ``flow_status`` is MATCHED when both sides loaded the same
-    number of records, MISSING_DOWNSTREAM / MISSING_UPSTREAM when one side has no successful
-    load that day, else VARIANCE.
+    number of records, NO_SUCCESSFUL_LOAD when neither loaded any that day, MISSING_DOWNSTREAM /
+    MISSING_UPSTREAM when one side didn't, else VARIANCE.
     """
     day = F.col("load_timestamp").cast("date").alias("load_date")
     ok = F.col("status") == F.lit("SUCCESS")
@@ -308,6 +318,7 @@ def system_flow_check(load_log: DataFrame, upstream: str = "CRM", downstream: st
     up, down = F.col("upstream_records"), F.col("downstream_records")
     status = (
         F.when(up == down, F.lit("MATCHED"))
+        .when(up.isNull() & down.isNull(), F.lit("NO_SUCCESSFUL_LOAD"))
         .when(down.isNull(), F.lit("MISSING_DOWNSTREAM"))
         .when(up.isNull(), F.lit("MISSING_UPSTREAM"))
         .otherwise(F.lit("VARIANCE"))

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import ts_literal
+from ledgerlens.functions.dates import elapsed_whole_hours, ts_literal
 from ledgerlens.functions.numeric import percent_half_even, percent_half_up, round_half_even
 from ledgerlens.functions.rules import DEFAULT_SLA_HOURS, is_sla_breach, sla_status, sla_threshold
 from ledgerlens.operators.current_state import one_row_per_key
@@ -116,7 +116,7 @@ def open_case_backlog(cases: DataFrame, as_of="2025-06-30 12:00:00",
                                "case_id")
     backlog = distinct.where(F.col("status").isin(list(open_statuses)) & (F.col("created_date") <= cutoff)).select(
         "priority", "assigned_team", "status",
-        F.timestamp_diff("HOUR", F.col("created_date"), cutoff).alias("age_hours"),
+        elapsed_whole_hours(F.col("created_date"), cutoff).alias("age_hours"),
     )
     overdue = is_sla_breach(F.col("age_hours"), sla_threshold(F.col("priority"), sla_hours))
     agg = backlog.groupBy("priority", "assigned_team").agg(

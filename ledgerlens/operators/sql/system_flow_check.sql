@@ -11,6 +11,6 @@ a AS (
 SELECT load_date, CAST(upstream_loads AS BIGINT) AS upstream_loads, CAST(downstream_loads AS BIGINT) AS downstream_loads,
        CAST(up AS BIGINT) AS upstream_records, CAST(down AS BIGINT) AS downstream_records,
        CAST(up - down AS BIGINT) AS record_gap, CAST(unsuccessful_loads AS BIGINT) AS unsuccessful_loads,
-       CASE WHEN up = down THEN 'MATCHED' WHEN down IS NULL THEN 'MISSING_DOWNSTREAM'
+       CASE WHEN up = down THEN 'MATCHED' WHEN up IS NULL AND down IS NULL THEN 'NO_SUCCESSFUL_LOAD' WHEN down IS NULL THEN 'MISSING_DOWNSTREAM'
             WHEN up IS NULL THEN 'MISSING_UPSTREAM' ELSE 'VARIANCE' END AS flow_status
 FROM a ORDER BY load_date DESC

@@ -1,36 +1,49 @@
 """Loading raw arrivals into current-state tables, and merging new batches into them.
 
-Current-state tables are versioned (see ``ledgerlens.sources.sinks``): a merge writes the
-merged rows as a new version and commits it, so readers switch from the old table to the new
-one at once, a failed merge leaves the old one in place, and re-applying a batch yields the same
-rows. Nothing is deleted.
+A current-state table is a full table (see ``ledgerlens.sources.sinks``) and the changes that arrived
+after it. A merge adds only its batch, readers take the latest version of each id, and ``compact``
+writes a new full table from time to time. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.functions.dates import resolve_as_of, ts_literal
 from ledgerlens.operators import current_state as cs
 from ledgerlens.sources.schemas import CASES, PARTNERS, TRANSACTIONS
-from ledgerlens.sources.sinks import publish, read_published
+from ledgerlens.sources.sinks import latest_version, publish, read_if_present, read_published
 from ledgerlens.sources.tables import load
-from ledgerlens.sources.workspace import fresh_dir
+from ledgerlens.sources.workspace import fresh_dir, run_stamp
 
 
 def merge_into(spark: SparkSession, table: str, batch: DataFrame, key: str, version_col: str) -> DataFrame:
-    """Upsert ``batch`` into the versioned table at ``table`` by ``key``; return the new table.
+    """Upsert ``batch`` into the table at ``table`` by ``key``; return the new table.
 
-    A row is replaced only by a later ``version_col``; ids new to the table are inserted. An
-    empty table location is treated as an empty table.
+    Only the batch is written. A row is replaced only by a later ``version_col``, new ids are
+    inserted, and a repeated batch changes nothing. A location without a table is an empty table.
     """
-    existing = read_published(spark, table, batch.schema)
-    merged = cs.latest_per_key(batch, key, version_col) if existing is None else cs.merge_versions(
-        existing.select(*batch.columns), batch, key, version_col
-    )
-    publish(merged, table)
-    return read_published(spark, table, batch.schema)
+    cs.latest_per_key(batch, key, version_col).write.parquet(f"{table}/changes/arrived={run_stamp()}")
+    return read_current(spark, table, batch.schema, key, version_col)
+
+
+def read_current(spark: SparkSession, table: str, schema: StructType, key: str, version_col: str) -> DataFrame:
+    """The latest version of every id: the last full table with the changes that arrived after it."""
+    version = latest_version(spark, table)
+    changes = read_if_present(spark, f"{table}/changes", StructType([*schema.fields, StructField("arrived", StringType())]))
+    if version is None:
+        return cs.latest_per_key(changes.select(*schema.fieldNames()), key, version_col)
+    later = changes.where(F.col("arrived") > version).select(*schema.fieldNames())
+    return cs.merge_versions(read_published(spark, table, schema), later, key, version_col)
+
+
+def compact(spark: SparkSession, table: str, schema: StructType, key: str, version_col: str) -> DataFrame:
+    """Write the current state as a new full table, so that readers need no older changes. Run it
+    while no merge is writing."""
+    publish(read_current(spark, table, schema, key, version_col), table)
+    return read_published(spark, table, schema)
 
 
 def transactions_ingest(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:

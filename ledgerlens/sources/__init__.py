@@ -3,13 +3,12 @@
 from ledgerlens.sources.schemas import TABLE_SCHEMAS
 from ledgerlens.sources.sinks import append_partitioned, publish, read_published
 from ledgerlens.sources.tables import SchemaMismatchError, load, read_table, table_path
-from ledgerlens.sources.workspace import broadcast_if_bounded, fresh_dir, materialize, shared_dir
+from ledgerlens.sources.workspace import fresh_dir, materialize, shared_dir
 
 __all__ = [
     "TABLE_SCHEMAS",
     "SchemaMismatchError",
     "append_partitioned",
-    "broadcast_if_bounded",
     "fresh_dir",
     "load",
     "materialize",

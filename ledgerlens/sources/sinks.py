@@ -33,10 +33,22 @@ def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was ever written there. Other errors raise."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def committed_versions(spark: SparkSession, dest: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{dest}/commits")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -10,7 +10,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -46,14 +45,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int, name: str = "bounded") -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast only if it holds at most ``max_rows`` rows.
-
-    Beyond the bound the materialized table is returned unmarked, so the planner keeps a
-    shuffle join (with AQE's skew handling) instead of shipping a large table to every task.
-    """
-    written = materialize(df, name)
-    rows = written.limit(max_rows + 1).count()
-    return F.broadcast(written) if rows <= max_rows else written

@@ -28,8 +28,8 @@ from pyspark.sql.types import StructType
 from ledgerlens.functions.dates import minute_boundaries_crossed
 from ledgerlens.functions.rules import DEFAULT_SLA_HOURS, is_sla_breach, sla_threshold
 from ledgerlens.operators import reconcile
-from ledgerlens.operators.current_state import latest_per_key, merge_versions
 from ledgerlens.operators.quality import known_keys
+from ledgerlens.plans.current_state import merge_into, read_current
 from ledgerlens.sources.schemas import (
     CASES,
     EDL_LOAD_LOG,
@@ -40,7 +40,7 @@ from ledgerlens.sources.schemas import (
 )
 from ledgerlens.sources.sinks import publish, read_published
 from ledgerlens.sources.tables import load, table_path
-from ledgerlens.sources.workspace import fresh_dir
+from ledgerlens.sources.workspace import fresh_dir, materialize
 
 
 def arrivals(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
@@ -149,6 +149,7 @@ def recon_totals_stream(source: DataFrame, target: DataFrame, key: str = "progra
 
 def _summary_to(table: str, key: str) -> Callable[[DataFrame, int], None]:
     def write(totals: DataFrame, batch_id: int) -> None:
+        totals = materialize(totals, "stream_recon_totals")
         by_side = {side: totals.where(F.col("side") == side).drop("side") for side in ("source", "target")}
         publish(reconcile.pair_sides(by_side["source"], by_side["target"], key), table)
     return write
@@ -235,22 +236,15 @@ def stream_sla_breach_alerts(spark: SparkSession, data_dir: str, work_dir: str |
 # Current-state table merged per batch
 
 
-def _merge_into(table: str, key: str, version_col: str) -> Callable[[DataFrame, int], None]:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        existing = read_published(spark, table, batch.schema)
-        merged = latest_per_key(batch, key, version_col) if existing is None else merge_versions(
-            existing, batch, key, version_col
-        )
-        publish(merged, table)
-    return merge
-
-
 def stream_transactions_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-state table (latest version per id) up to date as versions arrive."""
     work_dir = work_dir or fresh_dir(spark, "stream_transactions_ingest")
     txn = table_arrivals(spark, data_dir, "transactions", TRANSACTIONS, file_glob, max_files_per_trigger)
     table = f"{work_dir}/current"
-    run(txn.writeStream.foreachBatch(_merge_into(table, "transaction_id", "loaded_at")), f"{work_dir}/checkpoint")
-    return _result(spark, table, TRANSACTIONS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into(batch.sparkSession, table, batch, "transaction_id", "loaded_at")
+
+    run(txn.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
+    return read_current(spark, table, TRANSACTIONS, "transaction_id", "loaded_at")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import current_state as cs
 from ledgerlens.plans import current_state as plans
+from ledgerlens.plans import jobs
 from ledgerlens.plans.jobs import recon_backfill_job
+from ledgerlens.sources import schemas
 from ledgerlens.sources.sinks import read_published
 from ledgerlens.sources.tables import SchemaMismatchError, load, read_table
-from ledgerlens.sources import schemas
+from tests import builders
 from tests.builders import transactions, ts
 
 
@@ -70,14 +72,61 @@ def test_declared_schema_mismatch_fails(spark, data_dir):
         read_table(spark, f"{data_dir}/cases.parquet", schemas.TRANSACTIONS)
 
 
-def test_backfill_restart_does_not_duplicate(spark, data_dir, scratch_dir):
-    dest = f"{scratch_dir}/backfill"
-    # A first run that stops after the early June dates.
-    recon_backfill_job(spark, data_dir, "2025-06-01", "2025-06-10", dest=dest)
-    full = recon_backfill_job(spark, data_dir, "2025-06-01", "2025-07-02", dest=dest, dates_per_write=10)
-    again = recon_backfill_job(spark, data_dir, "2025-06-01", "2025-07-02", dest=dest)
-    per_date = full.groupBy("run_date", "program_code").count().where("count > 1")
-    assert full.count() == again.count() > 0
-    # NULL programs give two rows on a date with NULL on both sides; everything else is single.
-    assert per_date.where("program_code IS NOT NULL").count() == 0
-    assert full.select("run_date").distinct().count() >= 30
+def _recon_tables(spark, folder, source, target):
+    builders.source(spark, source).write.mode("append").parquet(f"{folder}/edl_transactions.parquet")
+    builders.target(spark, target).write.mode("append").parquet(f"{folder}/reporting_transactions.parquet")
+
+
+def test_backfill_replaces_earlier_dates_and_finishes_a_stopped_run(spark, scratch_dir, monkeypatch):
+    dest, days = f"{scratch_dir}/backfill", [builders.d("2025-06-01"), builders.d("2025-06-02"), builders.d("2025-06-03")]
+    _recon_tables(spark, scratch_dir, [{"transaction_id": f"S{n}", "incentive_amount": 5, "load_date": d} for n, d in enumerate(days)],
+                  [{"transaction_id": "S0", "incentive_amount": 5, "report_date": days[0]}])
+
+    def counts(**options):
+        rows = recon_backfill_job(spark, scratch_dir, days[0], days[-1], dest=dest, **options).collect()
+        assert len(rows) == len({r.run_date for r in rows})
+        return [r.source_count for r in sorted(rows, key=lambda r: r.run_date)]
+
+    assert counts() == [1, 1, 1]
+    _recon_tables(spark, scratch_dir, [{"transaction_id": "S9", "incentive_amount": 5, "load_date": days[1]}] * 2, [])
+    written, write = [], jobs.write_new
+
+    def stop_at_second(*args):
+        write(*args)
+        written.append(args[1])
+        if len(written) == 2:
+            raise RuntimeError("stopped between the rows of a date and its mark")
+
+    monkeypatch.setattr(jobs, "write_new", stop_at_second)
+    with pytest.raises(RuntimeError):
+        counts(dates_per_write=1, run_id="again")
+    assert [r.source_count for r in jobs.read_backfill(spark, dest).orderBy("run_date").collect()] == [1, 1, 1]
+    monkeypatch.setattr(jobs, "write_new", lambda *args: (written.append(args[1]), write(*args)))
+    assert counts(dates_per_write=1, run_id="again") == [1, 3, 1]
+    assert len(written) == 4  # the first date of the stopped run isn't written again
+
+
+def test_backfill_read_error_is_raised(spark, scratch_dir):
+    builders.source(spark, []).write.parquet(f"{scratch_dir}/edl_transactions.parquet")
+    builders.target(spark, []).write.parquet(f"{scratch_dir}/reporting_transactions.parquet")
+    with open(f"{scratch_dir}/done", "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        recon_backfill_job(spark, scratch_dir, "2025-06-01", "2025-06-01", dest=scratch_dir)
+
+
+def test_merge_writes_only_the_batch_and_compaction_keeps_the_rows(spark, scratch_dir):
+    def rows(*versions):
+        return builders.transactions(spark, [{"transaction_id": i, "incentive_amount": a, "loaded_at": builders.ts(t)} for i, a, t in versions])
+
+    def state(df):
+        return sorted((r.transaction_id, int(r.incentive_amount)) for r in df.collect())
+
+    keys = ("transaction_id", "loaded_at")
+    plans.merge_into(spark, scratch_dir, rows(("A", 1, "2025-01-01"), ("B", 1, "2025-01-01")), *keys)
+    batch = rows(("A", 2, "2025-01-02"), ("B", 9, "2024-12-31"), ("C", 1, "2025-01-02"))
+    want = [("A", 2), ("B", 1), ("C", 1)]
+    assert state(plans.merge_into(spark, scratch_dir, batch, *keys)) == want
+    assert state(plans.merge_into(spark, scratch_dir, batch, *keys)) == want
+    assert state(plans.compact(spark, scratch_dir, schemas.TRANSACTIONS, *keys)) == want
+    assert state(plans.merge_into(spark, scratch_dir, rows(("C", 5, "2025-01-03")), *keys)) == [("A", 2), ("B", 1), ("C", 5)]
