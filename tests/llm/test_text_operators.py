@@ -151,4 +151,4 @@ def test_edits_on_tables(spark):
 def test_empty_tables_and_missing_ids(spark, operator):
     assert operator(table(spark, [])).count() == 0
     missing = table(spark, ["a b", "a b", None]).withColumn("doc_id", F.lit(None).cast("long"))
-    assert operator(missing).count() == (2 if operator is mixing.repetitions else 3)
+    assert operator(missing).count() == 3
