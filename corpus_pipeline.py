@@ -1,6 +1,6 @@
 """Preparing a training corpus: five stages, each written as a table before the next one reads it.
 
-1. Language: texts without letters, and those whose language the model can't tell, go.
+1. Language: texts whose language can't be named, because they hold no letters, go.
 2. Near-copies: one document of each group stays.
 3. Benchmark: documents that hold a benchmark item go.
 4. Personal data: it is replaced in the texts, with the terms that give it away.
@@ -20,14 +20,11 @@ from ledgerlens.llm.near_copies import near_copies
 from ledgerlens.sources.tables import table_path
 from ledgerlens.sources.workspace import materialize
 
-#: Below this the languages are a near tie.
-LEAST_SCORE = 0.4
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language the labelled ones have."""
+    """Keep documents whose language the model can name; a close call between two is no reason to drop one."""
     found = identify(docs, learn(docs.select("text", "lang")))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    return found.where(F.col("lang_pred") != "und").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
