@@ -1,7 +1,7 @@
 """Preparing a training corpus: five stages, each written as a table before the next one reads it.
 
 1. Language: texts whose language can't be named, because they hold no letters, go.
-2. Near-copies: one document of each group stays.
+2. Near-copies: one document of each group that is at least 80 % alike stays.
 3. Benchmark: documents that hold a benchmark item go.
 4. Personal data: it is replaced in the texts, with the terms that give it away.
 5. Mix: the documents are repeated so that the sources reach their weights.
@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies, and repeated rows once."""
     copies = materialize(
-        near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct(), "pipeline-copies")
+        near_copies(docs, percent=80).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct(), "pipeline-copies")
     rest = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
     repeated = materialize(repeated, "pipeline-repeated")
