@@ -16,7 +16,7 @@ from ledgerlens.llm.decontamination import without_leaks
 from ledgerlens.llm.disclosure import sanitise
 from ledgerlens.llm.language import identify, learn
 from ledgerlens.llm.mixing import repetitions
-from ledgerlens.llm.near_copies import near_copies
+from ledgerlens.llm.near_copies import without_copies
 from ledgerlens.sources.tables import table_path
 from ledgerlens.sources.workspace import materialize
 
@@ -29,13 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies, and repeated rows once."""
-    copies = materialize(
-        near_copies(docs, percent=80).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct(), "pipeline-copies")
-    rest = docs.join(copies.hint("merge"), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    repeated = materialize(repeated, "pipeline-repeated")
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    return without_copies(docs, percent=80)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,6 +83,7 @@ def sketch(hashes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
 def _sketches(batches):
     """The set's hash as node, its size, and one key per band."""
     for batch in slices(batches, "text"):
+        ids = [c for c in batch.schema.names if c != "text"]
         hashes, first = shingle_sets(batch.column("text"))
         sizes = np.diff(first)
         rows = sketch(hashes, first, BANDS * ROWS).reshape(-1, BANDS, ROWS)
@@ -94,13 +95,18 @@ def _sketches(batches):
         some = sizes > 0
         offsets = np.append(0, np.cumsum(some * BANDS)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(node.view(np.int64), mask=~some), pa.array(sizes.astype(np.int64)),
+            *[batch.column(c) for c in ids], pa.array(node.view(np.int64), mask=~some), pa.array(sizes.astype(np.int64)),
             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[some].reshape(-1).view(np.int64)))],
-            ["doc_id", "node", "n_shingles", "bands"])
+            [*ids, "node", "n_shingles", "bands"])
 
 
 def _sets(batches):
+    """The shingles of each node. Repeated rows come one after the other, and the first is enough."""
+    last = None
     for batch in slices(batches, "text"):
+        nodes = batch.column("node").to_numpy()
+        new = np.append(nodes[0] != last, nodes[1:] != nodes[:-1])
+        last, batch = nodes[-1], batch.filter(pa.array(new))
         hashes, first = shingle_sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays([
             *[batch.column(c) for c in ("node", "family", "blocks")],
@@ -143,47 +149,73 @@ def _search(percent: int):
     return search
 
 
-def links(docs: DataFrame, sketches: DataFrame, percent: int, block: int = 1 << 21) -> DataFrame:
+def links(docs: DataFrame, sketches: DataFrame, percent: int, block: int = 1 << 21, key: str = "doc_id") -> DataFrame:
     """Verified links (``a``, ``b``) that connect all nodes whose similarity is ``percent`` or more.
 
+    ``key`` is the column that tells the texts of ``docs`` apart; it is never null.
     A family of more than ``block`` shingles is cut; every two of its blocks meet in one task.
     """
-    nodes = sketches.where("node is not null").select("doc_id", "node", "n_shingles", "bands").dropDuplicates(["node"])
+    nodes = sketches.where("node is not null").select(key, "node", "n_shingles", "bands").dropDuplicates(["node"])
     bands = nodes.select(F.explode("bands").alias("band"), "node")
     least = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("last")).where("least < last")
     families = components(bands.join(least, "band").select("node", "least"))
-    members = nodes.join(families, "node").select("doc_id", "node", "n_shingles", F.col("component").alias("family"))
+    members = nodes.join(families, "node").select(key, "node", "n_shingles", F.col("component").alias("family"))
     sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
-    chosen = materialize(members.join(sizes, "family").select("doc_id", "node", "family", "blocks"), "near-families")
+    chosen = materialize(members.join(sizes, "family").select(key, "node", "family", "blocks"), "near-families")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # The texts are dealt by id whatever the size of the other side, so that the cost grows evenly.
+    # The texts are dealt by key whatever the size of the other side, so that the cost grows evenly.
     return (
-        docs.join(chosen.hint("merge"), "doc_id").select("node", "text", "family", "blocks")
+        docs.join(chosen.hint("merge"), key).select("node", "text", "family", "blocks")
         .mapInArrow(_sets, "node long, family long, blocks int, shingles binary")
         .withColumn("own", own).withColumn("other", other)
         .groupBy("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .applyInArrow(_search(percent), "a long, b long"))
 
 
+def groups(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """``row_key``, ``doc_id``, ``n_shingles`` and ``component``, the group, for every row of ``docs``.
+
+    ``row_key`` is the hash of id and text, so rows without an id or with the same one stay apart.
+    A row that has no shingles has no group.
+    """
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    sketches = materialize(docs.mapInArrow(
+        _sketches, f"row_key long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, node long, n_shingles long, bands array<long>"),
+        "near-sketches")
+    joined = components(links(docs, sketches, percent, key="row_key"))
+    return sketches.select("row_key", "doc_id", "n_shingles", "node").join(joined, "node", "left") \
+        .select("row_key", "doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable by links, ``kept`` marks the document that has it.
     """
-    docs = docs.select("doc_id", "text")
-    sketches = materialize(docs.mapInArrow(
-        _sketches, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, node long, n_shingles long, bands array<long>"),
-        "near-sketches")
-    joined = components(links(docs, sketches, percent))
-    member = sketches.select("doc_id", "n_shingles", "node").join(joined, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
+    member = groups(docs, percent)
     least = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return member.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"))
 
 
+def without_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """One row of each group: the one with the smallest id, and one without an id only if none has any.
+
+    Repeated rows stay once. Rows that have no shingles are no copies of others.
+    """
+    member = materialize(groups(docs, percent), "near-groups")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
+    least = member.where("component is not null").groupBy("component").agg(F.min(place)["row_key"].alias("first_key"))
+    copies = materialize(member.join(least, "component").where("row_key != first_key").select("row_key").distinct(), "near-dropped")
+    repeated = materialize(member.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key"), "near-repeated")
+    key = F.xxhash64("doc_id", "text")
+    rest = docs.join(copies.hint("merge"), key == copies["row_key"], "left_anti")
+    once = rest.join(repeated, key == repeated["row_key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, key == repeated["row_key"], "left_anti").unionByName(once)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose shingle sets are at least 85 % alike."""
     return near_copies(spark.read.parquet(table_path(data_dir, "documents")))
