@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and telephone numbers. A name beside an
 address can reveal it even when the address is gone. So corpus co-occurrence estimates how much of
-a value's information a term near it carries: their pointwise mutual information over the value's
-own information content, 1 where the term appears only with the value. Terms above ``generalise``
-are replaced by a placeholder, those above ``remove`` are dropped.
+a value's information a term in the same text carries: their pointwise mutual information over the
+value's own information content, 1 where the term appears only with the value. Terms above
+``generalise`` are replaced by a placeholder, those above ``remove`` are dropped, in every text.
 
 A null text is empty and has no spans. Equal rows get equal spans. An empty table gives no rows.
 Positions count code points from 0, the end is exclusive. Everything runs in Spark's own functions.
@@ -26,7 +26,8 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.|$)){4}$"
-TERM = r"(?<![\p{L}\p{N}@._-])\p{L}{3,}+(?![\p{N}@_]|[.-][\p{L}\p{N}])"
+BEFORE_TERM, AFTER_TERM = r"(?<![\p{L}\p{N}@._-])", r"(?![\p{L}\p{N}@_]|[.-][\p{L}\p{N}])"
+TERM = BEFORE_TERM + r"\p{L}{3,}+" + AFTER_TERM
 SPAN = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
@@ -34,7 +35,7 @@ def no_spans() -> Column:
     return F.expr(f"cast(array() as {SPAN})")
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """Where ``pattern`` matches, from left to right, as start, end and value.
 
     The pieces between the matches and the matches themselves add up to the positions.
@@ -50,7 +51,7 @@ def match_spans(text: Column, pattern: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(no_spans())
+    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(no_spans())
 
 
 def _digits(value: Column) -> Column:
@@ -70,69 +71,88 @@ def pattern_spans(text: Column, kind: str) -> Column:
     return F.filter(match_spans(text, PATTERNS[kind]), lambda span: CHECKS[kind](span["value"]))
 
 
-def _near(window: int):
-    """The text on either side of a span, with the places where both begin."""
-    def sides(s):
+def _mention(window: int):
+    """A value with the hash of the text on either side of it."""
+    def mention(s):
         left_at = F.greatest(s["start"] - window, F.lit(0))
-        return F.struct(
-            s["value"].alias("value"), left_at.alias("left_at"), s["end"].alias("right_at"),
-            F.substring("body", left_at.cast("int") + 1, (s["start"] - left_at).cast("int")).alias("left"),
-            F.substring("body", s["end"].cast("int") + 1, F.lit(window)).alias("right"))
-    return sides
+        return F.struct(s["value"].alias("value"), F.xxhash64(
+            F.substring("body", left_at.cast("int") + 1, (s["start"] - left_at).cast("int")),
+            F.substring("body", s["end"].cast("int") + 1, F.lit(window))).alias("around"))
+    return mention
 
 
-def _terms(side: str) -> Column:
-    """The terms of one side of a value, at their places in the whole text."""
-    at = F.col(f"{side}_at")
-    return F.transform(match_spans(F.col(side), TERM), lambda s: F.struct(
-        (at + s["start"]).alias("start"), (at + s["end"]).alias("end"), s["value"].alias("value")))
+def _place(term: Column, i: Column) -> Column:
+    """A term with the hash of up to three terms on either side of it."""
+    first = F.greatest(i - 2, F.lit(1))
+    return F.struct(term.alias("term"), F.xxhash64(F.slice("words", first, i + 5 - first)).alias("around"))
+
+
+def telling_terms(found: DataFrame, window: int, min_contexts: int, generalise: float, remove: float) -> DataFrame:
+    """``term`` and what to ``put`` in its place, for every term that gives a value away.
+
+    Frequencies are numbers of documents. A pair counts once it stands in ``min_contexts`` different
+    surroundings of both its value and its term, so copies of a text prove nothing.
+    """
+    lowered = F.transform(F.regexp_extract_all("body", F.lit(TERM), F.lit(0)), lambda t: F.lower(t))
+    held = materialize(
+        found.where(F.size(F.concat(*PATTERNS)) > 0)
+        .select("body", F.array_distinct(F.transform(F.concat(*PATTERNS), _mention(window))).alias("mentions"))
+        .groupBy("body", "mentions").agg(F.count("*").alias("copies")).select("mentions", "copies", lowered.alias("words")),
+        "disclosure-texts")
+    by_value = held.select("copies", "words", F.explode(F.array_distinct("mentions.value")).alias("value"))
+    by_mention = held.select("words", F.explode("mentions").alias("m")).select("words", "m.value", "m.around")
+    # A value with one surroundings can't repeat a pair.
+    repeated = by_mention.groupBy("value").agg(F.count_distinct("around").alias("n")).where("n > 1").select("value")
+    values = materialize(
+        by_value.groupBy("value").agg(F.sum("copies").alias("with_value")).join(repeated, "value"), "disclosure-values")
+    together = (
+        by_value.join(values, "value").select("value", "with_value", "copies", F.explode(F.array_distinct("words")).alias("term"))
+        .groupBy("value", "with_value", "term").agg(F.sum("copies").alias("together")))
+    with_term = found.select(F.explode(F.array_distinct(lowered)).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    content = F.log(F.col("total") / F.col("with_value"))
+    pairs = materialize(
+        together.join(with_term, "term").join(F.broadcast(found.agg(F.count("*").alias("total")))).where("total > with_value")
+        .withColumn("disclosure", 1 + F.log(F.col("together") / F.col("with_term")) / content)
+        .where(F.col("disclosure") >= generalise), "disclosure-pairs")
+    asked = pairs.select("value").distinct()
+    surroundings = (
+        by_mention.join(asked, "value", "left_semi")
+        .select("value", F.explode(F.array_distinct("words")).alias("term"), F.lit(True).alias("of_value"), "around")
+        .unionByName(by_value.join(asked, "value", "left_semi").select("value", F.explode(F.transform("words", _place)).alias("p"))
+                     .select("value", "p.term", F.lit(False).alias("of_value"), "p.around"))
+        .join(pairs.select("value", "term"), ["value", "term"], "left_semi").distinct()
+        .groupBy("value", "term").agg(F.least(F.count_if("of_value"), F.count_if(~F.col("of_value"))).alias("times")))
+    return (
+        pairs.join(surroundings.where(F.col("times") >= min_contexts), ["value", "term"])
+        .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        .select("term", F.when(F.col("disclosure") >= remove, "").otherwise("<term>").alias("put")))
 
 
 def with_spans(docs: DataFrame, window: int = 64, min_contexts: int = 3, generalise: float = 0.8,
                remove: float = 0.95) -> DataFrame:
     """``row`` (the whole input row), ``body`` (its text), one array of spans per kind, and ``terms``.
 
-    A term counts once it stands within ``window`` characters of the same value in ``min_contexts``
-    different surroundings, so copies of one text prove nothing. All frequencies are numbers of
-    documents, taken over the whole of ``docs``.
+    ``terms`` are all places of telling terms outside the other spans, also in texts without the value.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("body"))
     found = rows.select("row", "body", *[pattern_spans(F.col("body"), k).alias(k) for k in PATTERNS])
-    text_key = ["body_hash", "body_length"]
-    mentions = materialize(
-        found.select(F.xxhash64("body").alias("body_hash"), F.length("body").alias("body_length"),
-                     F.explode(F.transform(F.concat(*PATTERNS), _near(window))).alias("m"))
-        .groupBy(*text_key, "m").agg(F.count("*").alias("copies")).select(*text_key, "copies", "m.*"),
-        "disclosure-mentions")
-    around = mentions.select(
-        *text_key, "copies", "value", F.xxhash64("left", "right").alias("context"),
-        F.explode(F.concat(_terms("left"), _terms("right"))).alias("t")).withColumn("term", F.lower("t.value"))
-    pairs = materialize(
-        around.groupBy("value", "term", *text_key)
-        .agg(F.max("copies").alias("copies"), F.collect_set("context").alias("contexts"))
-        .groupBy("value", "term")
-        .agg(F.sum("copies").alias("together"), F.count_distinct(F.get("contexts", F.lit(0))).alias("contexts"))
-        .where(F.col("contexts") >= min_contexts), "disclosure-pairs")
-    with_term = (
-        rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(TERM), F.lit(0)))).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")))
-    with_value = (
-        mentions.groupBy("value", *text_key).agg(F.max("copies").alias("copies"))
-        .groupBy("value").agg(F.sum("copies").alias("with_value")))
-    total = docs.agg(F.count("*").alias("total"))
-    disclosure = (F.log(F.col("total") * F.col("together") / (F.col("with_term") * F.col("with_value")))
-                  / F.log(F.col("total") / F.col("with_value")))
-    telling = (
-        pairs.join(with_term, "term").join(with_value, "value").join(F.broadcast(total))
-        .where(F.col("total") > F.col("with_value")).withColumn("disclosure", disclosure)
-        .where(F.col("disclosure") >= generalise)
-        .select("value", "term", F.when(F.col("disclosure") >= remove, "").otherwise("<term>").alias("put")))
-    terms = materialize(
-        around.join(telling, ["value", "term"]).groupBy(*text_key)
-        .agg(F.sort_array(F.collect_set(F.struct("t.start", "t.end", F.col("put").alias("value")))).alias("terms")),
-        "disclosure-terms")
+    telling = materialize(telling_terms(found, window, min_contexts, generalise, remove), "disclosure-telling")
+    told = materialize(
+        rows.select(F.xxhash64("body").alias("body_hash"), F.length("body").alias("body_length"),
+                    F.explode(F.array_distinct(F.regexp_extract_all("body", F.lit(TERM), F.lit(0)))).alias("spelled"))
+        .join(telling, F.lower("spelled") == F.col("term")).groupBy("body_hash", "body_length")
+        .agg(F.collect_set(F.struct("spelled", "put")).alias("told")), "disclosure-terms")
     same = (F.xxhash64("body") == F.col("body_hash")) & (F.length("body") == F.col("body_length"))
-    return found.join(terms, same, "left").select("row", "body", *PATTERNS, F.coalesce("terms", no_spans()).alias("terms"))
+    pattern = F.concat(F.lit(BEFORE_TERM + "(?:"), F.array_join("told.spelled", "|"), F.lit(")" + AFTER_TERM))
+
+    def free(s):
+        return ~F.exists(F.concat(*PATTERNS), lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"]))
+
+    terms = F.transform(F.filter(match_spans(F.col("body"), pattern), free), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"),
+        F.element_at(F.map_from_entries("told"), s["value"]).alias("value")))
+    return found.join(told, same, "left").select(
+        "row", "body", *PATTERNS, F.when(F.col("told").isNull(), no_spans()).otherwise(terms).alias("terms"))
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:

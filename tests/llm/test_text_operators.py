@@ -107,6 +107,19 @@ def test_personal_data_and_telling_terms(spark):
     assert clean[0] == "aaaa bbbbb  mail <email> bbbbbb was" and clean[20] == texts[20]
 
 
+def filler(n):
+    return " ".join(f"{'abcdefghij'[k % 10] * 3}{'klmnopqrst'[n]}{'abcdefghij'[k // 10] * 2}" for k in range(40))
+
+
+def test_telling_terms_go_from_every_place(spark):
+    # The names and addresses are made up for the test.
+    far = [f"Zorblax {filler(n)} z@b.com {filler(n + 4)[:70]}" for n in range(4)]
+    texts = [*far, "later ZORBLAX was met", *["some other text here"] * 2000]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(table(spark, texts)).collect()}
+    assert not any("zorblax" in t.lower() for t in clean.values())
+    assert clean[0].endswith(f"{filler(0)} <email> {filler(4)[:70]}") and clean[5] == texts[5]
+
+
 def test_mix_meets_its_targets(spark):
     texts = [" ".join(words(n, 5 + n * 7 % 40)) for n in range(60)] + ODD
     docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") < 3, "a").when(F.col("doc_id") < 20, "b").when(F.col("doc_id") < 40, "c"))
