@@ -87,11 +87,12 @@ def _place(term: Column, i: Column) -> Column:
     return F.struct(term.alias("term"), F.xxhash64(F.slice("words", first, i + 5 - first)).alias("around"))
 
 
-def telling_terms(found: DataFrame, window: int, min_contexts: int, generalise: float, remove: float) -> DataFrame:
+def telling_terms(found: DataFrame, window: int, prior: float, generalise: float, remove: float) -> DataFrame:
     """``term`` and what to ``put`` in its place, for every term that gives a value away.
 
-    Frequencies are numbers of documents. A pair counts once it stands in ``min_contexts`` different
-    surroundings of both its value and its term, so copies of a text prove nothing.
+    Frequencies are numbers of documents. A pair is as sure as it is repeated: it counts once for
+    each new surroundings of both its value and its term, so copies of a text prove nothing. The
+    first time only raises the question. The others count against ``prior`` more that would be chance.
     """
     lowered = F.transform(F.regexp_extract_all("body", F.lit(TERM), F.lit(0)), lambda t: F.lower(t))
     held = materialize(
@@ -122,13 +123,15 @@ def telling_terms(found: DataFrame, window: int, min_contexts: int, generalise:
                      .select("value", "p.term", F.lit(False).alias("of_value"), "p.around"))
         .join(pairs.select("value", "term"), ["value", "term"], "left_semi").distinct()
         .groupBy("value", "term").agg(F.least(F.count_if("of_value"), F.count_if(~F.col("of_value"))).alias("times")))
+    again = F.col("times") - 1
+    sure = (again + prior * F.col("with_value") / F.col("total")) / (again + prior)
     return (
-        pairs.join(surroundings.where(F.col("times") >= min_contexts), ["value", "term"])
-        .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+        pairs.join(surroundings, ["value", "term"]).withColumn("disclosure", F.col("disclosure") + F.log(sure) / content)
+        .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= generalise)
         .select("term", F.when(F.col("disclosure") >= remove, "").otherwise("<term>").alias("put")))
 
 
-def with_spans(docs: DataFrame, window: int = 64, min_contexts: int = 3, generalise: float = 0.8,
+def with_spans(docs: DataFrame, window: int = 64, prior: float = 0.5, generalise: float = 0.8,
                remove: float = 0.95) -> DataFrame:
     """``row`` (the whole input row), ``body`` (its text), one array of spans per kind, and ``terms``.
 
@@ -136,7 +139,7 @@ def with_spans(docs: DataFrame, window: int = 64, min_contexts: int = 3, general
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("body"))
     found = rows.select("row", "body", *[pattern_spans(F.col("body"), k).alias(k) for k in PATTERNS])
-    telling = materialize(telling_terms(found, window, min_contexts, generalise, remove), "disclosure-telling")
+    telling = materialize(telling_terms(found, window, prior, generalise, remove), "disclosure-telling")
     told = materialize(
         rows.select(F.xxhash64("body").alias("body_hash"), F.length("body").alias("body_length"),
                     F.explode(F.array_distinct(F.regexp_extract_all("body", F.lit(TERM), F.lit(0)))).alias("spelled"))

@@ -120,6 +120,14 @@ def test_telling_terms_go_from_every_place(spark):
     assert clean[0].endswith(f"{filler(0)} <email> {filler(4)[:70]}") and clean[5] == texts[5]
 
 
+def test_terms_of_rare_values_are_judged_by_repetition(spark):
+    # The names and addresses are made up for the test.
+    texts = [f"Quimby {filler(0)} q@b.com {filler(1)} Quimby {filler(2)} q@b.com", "once Hapax h@b.com here", *["some other text here"] * 2000]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(table(spark, texts)).collect()}
+    assert "Quimby" not in clean[0] and f"{filler(0)} <email> {filler(1)}" in clean[0]
+    assert clean[1] == "once Hapax <email> here"
+
+
 def test_mix_meets_its_targets(spark):
     texts = [" ".join(words(n, 5 + n * 7 % 40)) for n in range(60)] + ODD
     docs = table(spark, texts).withColumn("source", F.when(F.col("doc_id") < 3, "a").when(F.col("doc_id") < 20, "b").when(F.col("doc_id") < 40, "c"))
