@@ -21,25 +21,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import fold
-from ledgerlens.llm.textarrays import LOWER, slices, span_hashes, text_bytes, word_bounds
+from ledgerlens.llm.textarrays import LOWER, mix, slices, span_hashes, text_bytes, word_bounds
 from ledgerlens.llm.vocabulary import read_ranks
 from ledgerlens.sources.tables import table_path
 from ledgerlens.sources.workspace import materialize
 
 LONGEST = 8
+STEP, CODES = np.uint64(0x9E3779B97F4A7C15), mix(np.arange(1, 257, dtype=np.uint64))
 MASKS = [np.uint64(2 ** (8 * n) - 1) for n in range(1, LONGEST + 1)]
 
 
 class PieceLattice:
-    """Pieces of up to 8 bytes with the natural logarithm of their probability, and that of a word's end."""
+    """Pieces with the natural logarithm of their probability, and that of a word's end.
+
+    A piece with a leading space can only begin a word. Those and the pieces of more than 8 bytes are
+    looked up by hash, all others by their bytes.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        ranks = {p: r for p, r in ranks.items() if len(p) <= LONGEST and p == p.lower() and not p.isspace() and b" " not in p}
+        ranks = {p: r for p, r in ranks.items() if p == p.lower() and not p.isspace() and b" " not in p[1:]}
         ranks = {bytes([b]): len(ranks) for b in range(256)} | ranks
-        pieces = sorted(ranks, key=lambda p: (len(p), int.from_bytes(p, "little")))
-        self.keys = np.array([int.from_bytes(p, "little") for p in pieces], np.uint64)
-        self.first = np.searchsorted([len(p) for p in pieces], range(1, LONGEST + 2))
-        self.fit(1 / (100.0 + np.array([ranks[p] for p in pieces])), 0.25)
+        near = [p for p in ranks if len(p) == 1 or len(p) <= LONGEST and p[:1] != b" "]
+        near.sort(key=lambda p: (len(p), int.from_bytes(p, "little")))
+        far, groups = sorted(ranks.keys() - set(near)), {}
+        for k, p in enumerate(far, len(near)):
+            opens, letters, value = p[:1] == b" ", p.removeprefix(b" "), 0
+            for b in letters:
+                value = (value * int(STEP) + int(CODES[b])) % 2**64
+            groups.setdefault((opens, len(letters)), []).append((value, k))
+        self.far = {g: (np.array([v for v, _ in sorted(x)], np.uint64), np.array([k for _, k in sorted(x)])) for g, x in groups.items()}
+        self.keys = np.array([int.from_bytes(p, "little") for p in near] + [2**64 - 1] * len(far), np.uint64)
+        self.first = np.searchsorted([len(p) for p in near], range(1, LONGEST + 2))
+        self.fit(1 / (100.0 + np.array([ranks[p] for p in near + far])), 0.25)
 
     def fit(self, weights: np.ndarray, end_share: float) -> None:
         self.scores = np.append(np.log(weights / weights.sum() * (1 - end_share)), -np.inf)
@@ -59,6 +72,24 @@ class PieceLattice:
             arcs.append(np.where((keys[at] == gram) & (room > n), at + self.first[n], -1))
         return arcs
 
+    def _far_arcs(self, data: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """First byte, length and piece of every arc that is looked up by hash."""
+        opens = np.zeros(len(data) + 1, bool)
+        opens[starts] = True
+        at, hashes, found = np.arange(len(data)), np.zeros(len(data), np.uint64), [np.zeros((3, 0), np.int64)]
+        for n in range(1, max((n for _, n in self.far), default=0) + 1):
+            room = ends[at] - at >= n
+            at, hashes = at[room], hashes[room]
+            hashes = hashes * STEP + CODES[data[at + n - 1]]
+            for first in (True, False):
+                if (first, n) in self.far and len(at):
+                    keys, pieces = self.far[first, n]
+                    here, seen = (at[opens[at]], hashes[opens[at]]) if first else (at, hashes)
+                    place = np.minimum(np.searchsorted(keys, seen), len(keys) - 1)
+                    hit = keys[place] == seen
+                    found.append(np.stack([here[hit], np.full(hit.sum(), n), pieces[place[hit]]]))
+        return np.concatenate(found, axis=1)
+
     def run(self, words: pa.Array, expect: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """The log-probability of each word, and on demand the expected count of each piece."""
         words = words.cast(pa.large_binary())
@@ -66,18 +97,29 @@ class PieceLattice:
         data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
         offsets = offsets - offsets[0]
         sizes = np.diff(offsets)
-        arcs = self._arcs(data, np.repeat(offsets[1:], sizes))
+        ends, owner = np.repeat(offsets[1:], sizes), np.repeat(np.arange(len(words)), sizes)
+        arcs = self._arcs(data, ends)
+        far_at, far_size, far_piece = self._far_arcs(data, ends, offsets[:-1])
+        far_from, far_score = far_at + owner[far_at], self.scores[far_piece]
         order = np.argsort(-sizes, kind="stable")
+        far_row = np.argsort(order)[owner[far_at]]
         begin, sizes = offsets[:-1][order], sizes[order]
         node = begin + order  # a word of n bytes has n + 1 nodes
         ahead = np.full(len(data) + len(words), -np.inf)
         ahead[node] = 0
         longest = int(sizes[0]) if len(sizes) else 0
+
+        def by_step(steps: np.ndarray) -> list[np.ndarray]:
+            turn = np.argsort(steps, kind="stable")
+            return np.split(turn, np.searchsorted(steps[turn], np.arange(1, longest + 2)))
+
+        far = by_step(far_at - offsets[owner[far_at]] + far_size)
         for k in range(1, longest + 1):
             m = int(np.searchsorted(-sizes, -k, side="right"))
             total = np.full(m, -np.inf)
             for n in range(1, min(k, LONGEST) + 1):
                 total = np.logaddexp(total, ahead[node[:m] + k - n] + self.scores[arcs[n - 1][begin[:m] + k - n]])
+            np.logaddexp.at(total, far_row[far[k]], ahead[far_from[far[k]]] + far_score[far[k]])
             ahead[node[:m] + k] = total
         whole = np.empty(len(words))
         whole[order] = ahead[node + sizes]
@@ -85,19 +127,21 @@ class PieceLattice:
             return whole + self.end, None
         back = np.full(len(ahead), -np.inf)
         back[node + sizes] = 0
+        far, far_to = by_step(ends[far_at] - far_at), far_from + far_size
         for k in range(1, longest + 1):
             m = int(np.searchsorted(-sizes, -k, side="right"))
             total, left = np.full(m, -np.inf), sizes[:m] - k
             for n in range(1, min(k, LONGEST) + 1):
                 total = np.logaddexp(total, back[node[:m] + left + n] + self.scores[arcs[n - 1][begin[:m] + left]])
+            np.logaddexp.at(total, far_row[far[k]], back[far_to[far[k]]] + far_score[far[k]])
             back[node[:m] + left] = total
-        owner = np.repeat(np.arange(len(words)), np.diff(offsets))
         counts = np.zeros(len(self.keys))
         for n, arc in enumerate(arcs, 1):
             at = np.flatnonzero(arc >= 0)
             share = np.exp(ahead[at + owner[at]] + self.scores[arc[at]] + back[at + owner[at] + n] - whole[owner[at]])
             counts += np.bincount(arc[at], share, len(counts))
-        return whole + self.end, counts
+        share = np.exp(ahead[far_from] + far_score + back[far_to] - whole[owner[far_at]])
+        return whole + self.end, counts + np.bincount(far_piece, share, len(counts))
 
 
 def _words(texts: pa.Array):

@@ -48,6 +48,22 @@ def test_lattice_sums_all_segmentations():
     assert math.isclose(math.exp(scores[0]), want) and math.isclose(counts[model.keys == ord("z")][0], 2)
 
 
+def test_lattice_has_long_and_word_initial_pieces():
+    ranks = {bytes([b]): b for b in range(256)} | {b" ab": 256, b"ab": 257, b"bcabcabcab": 258, b" abcabcabcabc": 259, b" c": 260}
+    model = piece_lattice.PieceLattice(ranks)
+    share = math.exp(model.scores[:-1][model.keys == ord("a")][0]) * (100 + ranks[b"a"])
+
+    def plain(word, at=0):
+        arcs = [(p, p) for p in ranks if p[:1] != b" "] + [(p, p[1:]) for p in ranks if p[:1] == b" " and len(p) > 1 and not at]
+        return 1.0 if at == len(word) else sum(
+            share / (100 + ranks[p]) * plain(word, at + len(x)) for p, x in arcs if word.startswith(x, at))
+
+    words = [b"abcabcabcabc", b"cab", b"", b"abcabcabcab"]
+    scores, counts = model.run(pa.array(words), expect=True)
+    assert np.allclose(np.exp(scores), [plain(w) * 0.25 for w in words], rtol=1e-9, atol=0)
+    assert counts[-5:].sum() > 1
+
+
 def test_likelihood_counts_match_a_plain_count(spark):
     rnd = random.Random(4)
     texts = [sentence(rnd, ["The", "cat", "sat", "on", "é", f"w{n}"], 20) for n in range(40)] + [None, "", "cat " * 9]
