@@ -107,14 +107,16 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def learn(labelled: DataFrame, sample: int = 8000) -> ByteNetwork | None:
-    """Train on about ``sample`` rows of ``text`` and ``lang``, chosen by their hash, one window of each."""
+    """Train on about ``sample`` different rows of ``text`` and ``lang``, chosen by their hash, one window of each."""
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'")
-    total = labelled.count()
+    key = F.xxhash64("text", "lang")
+    total = labelled.select(key.alias("key")).distinct().count()
     if not total:
         return None
-    chosen = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) < int(min(1.0, sample / total) * 1_000_000)
+    chosen = F.pmod(key, F.lit(1_000_000)) < int(min(1.0, sample / total) * 1_000_000)
     begin = F.pmod(F.xxhash64("lang", "text"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int") + 1
-    rows = labelled.where(chosen).select("lang", F.substring("text", begin, F.lit(WINDOW)).alias("text")).toPandas() \
+    rows = labelled.where(chosen).select(key.alias("key"), "lang", F.substring("text", begin, F.lit(WINDOW)).alias("text")) \
+        .dropDuplicates(["key"]).toPandas() \
         .sort_values(["lang", "text"], ignore_index=True)
     if rows.empty:
         return None

@@ -28,6 +28,14 @@ def test_language_is_learned(spark):
     assert language.learn(empty) is None
 
 
+def test_equal_texts_are_sampled_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language.ByteNetwork, "train", lambda self, rows, labels: sizes.append(len(rows)))
+    rows = [(f"text number {'x' * n}", "en") for n in range(200)] + [("the same text", "en")] * 3000
+    language.learn(spark.createDataFrame(rows, "text string, lang string"), sample=300)
+    assert sizes == [201]
+
+
 def test_quality_is_learned(spark):
     rnd = random.Random(3)
     good, bad = ["plain", "words", "of", "prose"], ["plain***", "words%%%", "of&&&"]
