@@ -6,11 +6,14 @@ from ledgerlens.operators import (
     current_state,
     dashboard,
     extract,
+    history,
+    payments,
     quality,
     reconcile,
     settlement,
     sla,
+    workload,
 )
 
-__all__ = ["anomaly", "approx", "current_state", "dashboard", "extract", "quality", "reconcile",
-           "settlement", "sla"]
+__all__ = ["anomaly", "approx", "current_state", "dashboard", "extract", "history", "payments", "quality",
+           "reconcile", "settlement", "sla", "workload"]

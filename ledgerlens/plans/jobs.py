@@ -11,23 +11,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerlens.functions.dates import resolve_as_of, resolve_date
 from ledgerlens.operators import anomaly, dashboard, extract, quality, reconcile, settlement, sla
-from ledgerlens.sources.schemas import RECON_AUDIT_LOG
-from ledgerlens.sources.sinks import publish, read_if_present, read_published, write_new
+from ledgerlens.plans import dated_results
+from ledgerlens.sources.sinks import publish, read_published
 from ledgerlens.sources.tables import load
-from ledgerlens.sources.workspace import fresh_dir, run_stamp
+from ledgerlens.sources.workspace import fresh_dir
 
 DEFAULT_AS_OF = "2025-06-30 12:00:00"
 DEFAULT_RUN_DATE = "2025-06-30"
-DONE_DATES = StructType([StructField("run_id", StringType()), StructField("part", StringType()),
-                         StructField("run_date", DateType())])
 
 
 def write_outputs(outputs: Mapping[str, DataFrame], out_dir: str, parallel: int = 8) -> dict[str, str]:
@@ -162,43 +158,31 @@ def bi_extract_publish_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def recon_backfill_job(spark: SparkSession, data_dir: str, first="2025-06-01", last="2025-07-02",
-                       dest: str | None = None, dates_per_write: int | None = None, run_id: str | None = None) -> DataFrame:
+                       dest: str | None = None, dates_per_write: int = 7, run_id: str | None = None) -> DataFrame:
     """Reconcile every date of [first, last] per program into ``dest``, one partition per date.
 
-    Each run writes its own partitions and marks a date as done after its rows are written. Readers
-    take the latest marked partition of a date, so a new run replaces earlier results, and a stopped
-    one leaves nothing half visible. To finish a stopped run, call again with its ``run_id``: it
-    skips the dates it has marked. ``dates_per_write`` bounds how many dates one write holds.
+    A new run replaces earlier results of its dates. When the last run over the same range was stopped,
+    calling again finishes it: only the dates that it hasn't marked as done are reconciled, up to
+    ``dates_per_write`` at a time. A ``run_id`` names the run to start or to finish instead.
     """
     lo, hi = resolve_date(first), resolve_date(last)
     dest = dest if dest else fresh_dir(spark, "recon_backfill")
-    run_id = run_id or run_stamp()
     source = load(spark, data_dir, "edl_transactions")
     target = load(spark, data_dir, "reporting_transactions")
-    marks = read_if_present(spark, f"{dest}/done", DONE_DATES)
-    done = {r["run_date"] for r in marks.where(F.col("run_id") == run_id).select("run_date").distinct().collect()}
-    pending = [d for d in date_range(lo, hi) if d not in done]
-    step = dates_per_write or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        chunk, part = pending[i:i + step], run_stamp()
-        rows = reconcile.reconcile_by_date(source.where(F.col("load_date").isin(chunk)),
-                                           target.where(F.col("report_date").isin(chunk)), "program_code")
-        write_new(rows.select(*RECON_AUDIT_LOG.fieldNames()).withColumn("part", F.lit(part)), f"{dest}/data/{part}", ["run_date"])
-        spark.createDataFrame([(run_id, part, d) for d in chunk], DONE_DATES).coalesce(1) \
-            .write.mode("append").parquet(f"{dest}/done")
+
+    def reconciled(dates: list) -> DataFrame:
+        return reconcile.reconcile_by_date(source.where(F.col("load_date").isin(dates)),
+                                           target.where(F.col("report_date").isin(dates)), "program_code")
+
+    run_id = run_id or dated_results.open_run(spark, dest, f"{lo}..{hi}")
+    dated_results.replace_dates(spark, dest, run_id, date_range(lo, hi), reconciled, dates_per_write)
+    dated_results.close_run(spark, dest, run_id)
     return read_backfill(spark, dest).where(F.col("run_date").between(lo, hi))
 
 
 def read_backfill(spark: SparkSession, dest: str) -> DataFrame:
     """The latest finished result of every date of the backfill at ``dest``."""
-    latest = read_if_present(spark, f"{dest}/done", DONE_DATES).groupBy("run_date").agg(F.max("part").alias("part"))
-    parts = [r["part"] for r in latest.select("part").distinct().collect()]
-    if not parts:
-        return spark.createDataFrame([], RECON_AUDIT_LOG)
-    schema = StructType([*RECON_AUDIT_LOG.fields, StructField("part", StringType())])
-    rows = [spark.read.schema(schema).parquet(f"{dest}/data/{part}") for part in parts]
-    return (reduce(DataFrame.union, rows).join(latest, ["run_date", "part"], "left_semi")
-            .select(*RECON_AUDIT_LOG.fieldNames()))
+    return dated_results.read_current(spark, dest)
 
 
 def date_range(first, last) -> list:

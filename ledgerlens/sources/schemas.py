@@ -62,6 +62,12 @@ CASES = _schema(
     ("assigned_team", STRING), ("created_date", TS), ("resolution_hours", INT), ("status", STRING),
 )
 
+#: Payments as the reporting system received them.
+REPORTING_ARRIVALS = _schema(
+    ("transaction_id", STRING), ("partner_id", STRING), ("program_code", STRING), ("transaction_date", TS),
+    ("incentive_amount", MONEY), ("status", STRING), ("loaded_at", TS),
+)
+
 RECON_AUDIT_LOG = _schema(
     ("run_date", DATE), ("program_code", STRING), ("source_count", BIGINT), ("target_count", BIGINT),
     ("count_variance", BIGINT), ("source_total", MONEY_TOTAL), ("target_total", MONEY_TOTAL),
@@ -76,4 +82,6 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "edl_transactions": EDL_TRANSACTIONS,
     "reporting_transactions": REPORTING_TRANSACTIONS,
     "cases": CASES,
+    "manual_payments": TRANSACTIONS,
+    "reporting_arrivals": REPORTING_ARRIVALS,
 }

@@ -18,7 +18,8 @@ Three result styles are used:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from ledgerlens.functions.dates import minute_boundaries_crossed
 from ledgerlens.functions.rules import DEFAULT_SLA_HOURS, is_sla_breach, sla_threshold
 from ledgerlens.operators import reconcile
 from ledgerlens.operators.quality import known_keys
-from ledgerlens.plans.current_state import merge_into, read_current
+from ledgerlens.plans.current_state import compact, merge_into, read_current
 from ledgerlens.sources.schemas import (
     CASES,
     EDL_LOAD_LOG,
@@ -88,6 +89,21 @@ def run(writer: DataStreamWriter, checkpoint: str, once: bool = True) -> None:
             raise query.exception()
 
 
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on the executors' disks, for states that grow with the ids seen."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def _snapshot_to(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, table)
@@ -230,21 +246,29 @@ def stream_sla_breach_alerts(spark: SparkSession, data_dir: str, work_dir: str |
     work_dir = work_dir or fresh_dir(spark, "stream_sla_breach_alerts")
     cases = table_arrivals(spark, data_dir, "cases", CASES, file_glob, max_files_per_trigger)
     alerts = sla_breach_alerts_stream(cases)
-    return spark.read.schema(alerts.schema).parquet(run_alerts(alerts, work_dir))
+    with disk_backed_state(spark):
+        path = run_alerts(alerts, work_dir)
+    return spark.read.schema(alerts.schema).parquet(path)
 
 
 # Current-state table merged per batch
 
 
 def stream_transactions_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                               file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the current-state table (latest version per id) up to date as versions arrive."""
+                               file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                               compact_every: int = 50) -> DataFrame:
+    """Keep the current-state table (latest version per id) up to date as versions arrive.
+
+    Each batch adds its changes; every ``compact_every`` batches they are folded into a new full table.
+    """
     work_dir = work_dir or fresh_dir(spark, "stream_transactions_ingest")
     txn = table_arrivals(spark, data_dir, "transactions", TRANSACTIONS, file_glob, max_files_per_trigger)
     table = f"{work_dir}/current"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into(batch.sparkSession, table, batch, "transaction_id", "loaded_at")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table, TRANSACTIONS, "transaction_id", "loaded_at")
 
     run(txn.writeStream.foreachBatch(merge), f"{work_dir}/checkpoint")
     return read_current(spark, table, TRANSACTIONS, "transaction_id", "loaded_at")

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["transactions", "partners", "programs", "edl_load_log", "edl_transactions",
-          "reporting_transactions", "cases"]
+          "reporting_transactions", "cases", "manual_payments", "reporting_arrivals"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

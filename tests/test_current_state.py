@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import current_state as cs
 from ledgerlens.plans import current_state as plans
-from ledgerlens.plans import jobs
+from ledgerlens.plans import dated_results, jobs
 from ledgerlens.plans.jobs import recon_backfill_job
 from ledgerlens.sources import schemas
 from ledgerlens.sources.sinks import read_published
@@ -77,7 +77,8 @@ def _recon_tables(spark, folder, source, target):
     builders.target(spark, target).write.mode("append").parquet(f"{folder}/reporting_transactions.parquet")
 
 
-def test_backfill_replaces_earlier_dates_and_finishes_a_stopped_run(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("options", [{"run_id": "again"}, {}])
+def test_backfill_replaces_earlier_dates_and_finishes_a_stopped_run(spark, scratch_dir, monkeypatch, options):
     dest, days = f"{scratch_dir}/backfill", [builders.d("2025-06-01"), builders.d("2025-06-02"), builders.d("2025-06-03")]
     _recon_tables(spark, scratch_dir, [{"transaction_id": f"S{n}", "incentive_amount": 5, "load_date": d} for n, d in enumerate(days)],
                   [{"transaction_id": "S0", "incentive_amount": 5, "report_date": days[0]}])
@@ -89,7 +90,7 @@ def test_backfill_replaces_earlier_dates_and_finishes_a_stopped_run(spark, scrat
 
     assert counts() == [1, 1, 1]
     _recon_tables(spark, scratch_dir, [{"transaction_id": "S9", "incentive_amount": 5, "load_date": days[1]}] * 2, [])
-    written, write = [], jobs.write_new
+    written, write = [], dated_results.write_new
 
     def stop_at_second(*args):
         write(*args)
@@ -97,12 +98,12 @@ def test_backfill_replaces_earlier_dates_and_finishes_a_stopped_run(spark, scrat
         if len(written) == 2:
             raise RuntimeError("stopped between the rows of a date and its mark")
 
-    monkeypatch.setattr(jobs, "write_new", stop_at_second)
+    monkeypatch.setattr(dated_results, "write_new", stop_at_second)
     with pytest.raises(RuntimeError):
-        counts(dates_per_write=1, run_id="again")
+        counts(dates_per_write=1, **options)
     assert [r.source_count for r in jobs.read_backfill(spark, dest).orderBy("run_date").collect()] == [1, 1, 1]
-    monkeypatch.setattr(jobs, "write_new", lambda *args: (written.append(args[1]), write(*args)))
-    assert counts(dates_per_write=1, run_id="again") == [1, 3, 1]
+    monkeypatch.setattr(dated_results, "write_new", lambda *args: (written.append(args[1]), write(*args)))
+    assert counts(dates_per_write=1, **options) == [1, 3, 1]
     assert len(written) == 4  # the first date of the stopped run isn't written again
 
 
