@@ -28,6 +28,10 @@ PATTERNS = {
 IP_PARTS = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(\.|$)){4}$"
 BEFORE_TERM, AFTER_TERM = r"(?<![\p{L}\p{N}@._-])", r"(?![\p{L}\p{N}@_]|[.-][\p{L}\p{N}])"
 TERM = BEFORE_TERM + r"\p{L}{3,}+" + AFTER_TERM
+#: Longs in the filter of telling terms, enough for some ten thousand. More let more texts through to the join.
+FILTER_WORDS = 1 << 13
+#: Longer lists of spans are built in pieces.
+PIECE = 256
 SPAN = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
@@ -35,6 +39,36 @@ def no_spans() -> Column:
     return F.expr(f"cast(array() as {SPAN})")
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out a single time however often it appears there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def build_spans(items: Column, step, piece: int = PIECE) -> Column:
+    """Spans built from ``items`` one after another, where ``step`` appends to the spans so far or replaces the last.
+
+    It works through ``piece`` items at a time, handing only the last span on, so no step copies a long array.
+    """
+    def extend(done, some):
+        last = F.element_at(done, -1)
+        return F.concat(done, F.array(F.aggregate(some, F.slice(last, F.greatest(F.size(last), F.lit(1)), F.lit(1)), step)))
+
+    def build(all_):
+        pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / piece).cast("int")),
+                             lambda k: F.slice(all_, k * piece + 1, F.lit(piece)))
+        # But for the last, every part ends with the span that it handed on.
+        whole = once(F.aggregate(pieces, F.array(no_spans()), extend), lambda parts: F.flatten(F.transform(
+            parts, lambda part, i: F.slice(part, F.lit(1), F.size(part) - F.when((i < F.size(parts) - 1) & (F.size(part) > 0), 1).otherwise(0)))))
+        return F.when(F.size(all_) > piece, whole).otherwise(F.aggregate(all_, no_spans(), step))
+
+    return once(items, build)
+
+
+def last_end(spans: Column) -> Column:
+    """Where the last span ends, 0 if there is none."""
+    return F.coalesce(F.get(spans, F.size(spans) - 1)["end"], F.lit(0).cast("long"))
+
+
 def match_spans(text: Column, pattern: str | Column) -> Column:
     """Where ``pattern`` matches, from left to right, as start, end and value.
 
@@ -43,15 +77,15 @@ def match_spans(text: Column, pattern: str | Column) -> Column:
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
     pieces = F.zip_with(gaps, matches, lambda gap, value: F.struct(F.length(gap).cast("long").alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), no_spans().alias("found"))
 
     def step(done, piece):
-        begin = done["at"] + piece["gap"]
-        end = begin + F.length(piece["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        begin = last_end(done) + piece["gap"]
+        span = F.struct(begin.alias("start"), (begin + F.length(piece["value"])).alias("end"), piece["value"].alias("value"))
+        return F.concat(done, F.array(span))
 
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(no_spans())
+    # Nested, so that texts without a match are searched once only.
+    found = F.when(F.size(matches) > PIECE, build_spans(pieces, step)).otherwise(F.aggregate(pieces, no_spans(), step))
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(no_spans())
 
 
 def _digits(value: Column) -> Column:
@@ -131,18 +165,41 @@ def telling_terms(found: DataFrame, window: int, prior: float, generalise: float
         .select("term", F.when(F.col("disclosure") >= remove, "").otherwise("<term>").alias("put")))
 
 
+def _bits(term: Column) -> list[Column]:
+    """The places of a term in the filter."""
+    return [F.pmod(F.xxhash64(term, F.lit(n)), F.lit(FILTER_WORDS * 64)) for n in range(3)]
+
+
+def term_filter(terms: DataFrame) -> DataFrame:
+    """One row: a Bloom filter of the column ``term``, of the same size however many there are."""
+    words = terms.select(F.explode(F.array(*_bits(F.col("term")))).alias("bit")) \
+        .groupBy(F.shiftright("bit", 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("word"))
+    every = terms.sparkSession.range(FILTER_WORDS).withColumnRenamed("id", "at").join(words, "at", "left")
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", F.coalesce("word", F.lit(0)).alias("word")))), lambda w: w["word"]).alias("words"))
+
+
 def with_spans(docs: DataFrame, window: int = 64, prior: float = 0.5, generalise: float = 0.8,
                remove: float = 0.95) -> DataFrame:
     """``row`` (the whole input row), ``body`` (its text), one array of spans per kind, and ``terms``.
 
-    ``terms`` are all places of telling terms outside the other spans, also in texts without the value.
+    ``terms`` are all places of telling terms outside the other spans, also in texts without the value. A
+    filter of the telling terms picks the texts that may hold one; only these are joined with the terms.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("body"))
-    found = rows.select("row", "body", *[pattern_spans(F.col("body"), k).alias(k) for k in PATTERNS])
-    telling = materialize(telling_terms(found, window, prior, generalise, remove), "disclosure-telling")
+    kinds = [pattern_spans(F.col("body"), k).alias(k) for k in PATTERNS]
+    telling = materialize(telling_terms(rows.select("row", "body", *kinds), window, prior, generalise, remove), "disclosure-telling")
+    known = materialize(term_filter(telling), "disclosure-filter").scalar()
+
+    def maybe(term):
+        first, second, third = [F.getbit(F.get("known", F.shiftright(bit, 6).cast("int")), bit % 64) == 1 for bit in _bits(F.lower(term))]
+        return first & second & third
+
+    marked = rows.withColumn("known", known).select(
+        "row", "body", F.filter(F.array_distinct(F.regexp_extract_all("body", F.lit(TERM), F.lit(0))), maybe).alias("hits"))
+    plain = marked.where(F.size("hits") == 0).select("row", "body", *kinds, no_spans().alias("terms"))
+    found = marked.where(F.size("hits") > 0)
     told = materialize(
-        rows.select(F.xxhash64("body").alias("body_hash"), F.length("body").alias("body_length"),
-                    F.explode(F.array_distinct(F.regexp_extract_all("body", F.lit(TERM), F.lit(0)))).alias("spelled"))
+        found.select(F.xxhash64("body").alias("body_hash"), F.length("body").alias("body_length"), F.explode("hits").alias("spelled"))
         .join(telling, F.lower("spelled") == F.col("term")).groupBy("body_hash", "body_length")
         .agg(F.collect_set(F.struct("spelled", "put")).alias("told")), "disclosure-terms")
     same = (F.xxhash64("body") == F.col("body_hash")) & (F.length("body") == F.col("body_length"))
@@ -154,8 +211,9 @@ def with_spans(docs: DataFrame, window: int = 64, prior: float = 0.5, generalise
     terms = F.transform(F.filter(match_spans(F.col("body"), pattern), free), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
         F.element_at(F.map_from_entries("told"), s["value"]).alias("value")))
-    return found.join(told, same, "left").select(
-        "row", "body", *PATTERNS, F.when(F.col("told").isNull(), no_spans()).otherwise(terms).alias("terms"))
+    # The same join at every size: a table of terms that is small enough to send around today won't stay so.
+    joined = found.select("row", "body").join(told.hint("merge"), same, "left").select("row", "body", "told", *kinds)
+    return plain.union(joined.select("row", "body", *PATTERNS, F.when(F.col("told").isNull(), no_spans()).otherwise(terms).alias("terms")))
 
 
 def sanitise(docs: DataFrame, **options) -> DataFrame:
@@ -174,7 +232,7 @@ def sanitise(docs: DataFrame, **options) -> DataFrame:
         return F.when(overlaps, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))) \
             .otherwise(F.concat(done, F.array(s)))
 
-    apart = found.withColumn("all", F.aggregate("all", no_spans(), join))
+    apart = found.withColumn("all", build_spans(F.col("all"), join))
 
     def piece(s, i):
         begin = F.coalesce(F.get("all", i - 1)["end"], F.lit(0)).cast("int")

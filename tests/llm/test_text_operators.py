@@ -107,6 +107,14 @@ def test_personal_data_and_telling_terms(spark):
     assert clean[0] == "aaaa bbbbb  mail <email> bbbbbb was" and clean[20] == texts[20]
 
 
+def test_long_lists_of_spans_match_a_plain_scan(spark):
+    # The addresses are made up for the test.
+    text = " ".join(f"é a{n}@b{n % 7}.com;" for n in range(1000))
+    found = table(spark, [text]).select(disclosure.match_spans(F.col("text"), disclosure.PATTERNS["email"]).alias("s")).first().s
+    plain = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
+    assert [(s.start, s.end, s.value) for s in found] == [(*m.span(), m.group()) for m in plain]
+
+
 def filler(n):
     return " ".join(f"{'abcdefghij'[k % 10] * 3}{'klmnopqrst'[n]}{'abcdefghij'[k // 10] * 2}" for k in range(40))
 
