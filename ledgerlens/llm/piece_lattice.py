@@ -232,29 +232,35 @@ def likelihood(docs: DataFrame, ranks: dict[bytes, int], discount: float = 0.6,
             easy = known[at] == found if len(known) else np.zeros(len(found), bool)
             sums = [np.bincount(of[easy], v[at[easy]] if len(known) else None, batch.num_rows) for v in (score, base)]
             rest, rest_of = found[~easy], of[~easy]
-            rows, n = batch.column("row"), batch.num_rows
+            keys, n = batch.column("row_key"), batch.num_rows
             none = np.zeros(len(rest))
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([rows, rows.take(pa.array(rest_of))]),
-                pa.array(np.append(np.asarray(rows) * 0x5851F42D4C957F2D % 2**61, rest).astype(np.int64)),
+                pa.concat_arrays([keys, keys.take(pa.array(rest_of))]),
+                pa.concat_arrays([batch.column("doc_id"), pa.nulls(len(rest), batch.column("doc_id").type)]),
+                pa.concat_arrays([batch.column("held_out"), pa.nulls(len(rest), pa.bool_())]),
+                pa.concat_arrays([keys, pa.array(rest)]),
                 pa.array(np.append(np.zeros(n, np.int64), np.ones(len(rest), np.int64))),
                 pa.array(np.append(np.diff(first) + 1, none).astype(np.int64)),
                 pa.array(np.append(np.bincount(of[easy], minlength=n) + (texts > 0), none).astype(np.int64)),
                 pa.array(np.append(sums[0] + end_score, none)), pa.array(np.append(sums[1] + end_base, none))],
-                ["row", "word", "open", "n_tokens", "n_known", "score", "base"])
+                ["row_key", "doc_id", "held_out", "word", "open", "n_tokens", "n_known", "score", "base"])
 
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
-    looked_up = rows.select("row", "text").mapInArrow(
-        parts, "row long, word long, open long, n_tokens long, n_known long, score double, base double").alias("p") \
+    # Equal rows share a key and get equal scores: their sums are divided by their number.
+    looked_up = docs.select(F.xxhash64("doc_id", "text", "held_out").alias("row_key"), "doc_id", "held_out", "text").mapInArrow(
+        parts, f"row_key long, doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, word long, open long, "
+               "n_tokens long, n_known long, score double, base double").alias("p") \
         .join(table.where(F.col("times") < least).alias("t"), F.col("p.word") == F.col("t.word"), "left")
     is_open = F.col("open") > 0
-    scores = looked_up.groupBy("row").agg(
+    scores = looked_up.groupBy("row_key").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.count_if(~is_open).alias("copies"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(is_open & (F.col("times") > 0), 1).otherwise(0)).alias("n_known"),
         F.sum(F.when(is_open, F.col("t.base")).otherwise(F.col("p.base"))).alias("base_score"),
         F.sum(F.when(is_open, F.col("t.score")).otherwise(F.col("p.score"))).alias("score"))
-    return rows.select("row", "doc_id", "held_out").join(scores, "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    one = [(F.col(c) / F.col("copies")).cast(kind).alias(c) for c, kind in
+           (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
+    return scores.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
+        "doc_id", "held_out", *one[:2], F.lit(total).cast("long").alias("train_tokens"), *one[2:])
 
 
 def document_likelihood(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:

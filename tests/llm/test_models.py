@@ -90,6 +90,13 @@ def test_likelihood_counts_match_a_plain_count(spark):
             assert math.isclose(r.base_score, base) and r.score < 0
 
 
+def test_shuffled_and_repeated_documents_keep_their_own_scores(spark):
+    rows = [(n, "cat " * (n % 50 + 1), n % 4 == 1) for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(7).dropDuplicates()
+    got = piece_lattice.likelihood(docs.union(docs.where("doc_id = 7")), read_ranks()).collect()
+    assert len(got) == 401 and all(r.n_tokens == r.doc_id % 50 + 2 and r.held_out == (r.doc_id % 4 == 1) for r in got)
+
+
 def test_embeddings_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     centres = draw.standard_normal((8, 64))
