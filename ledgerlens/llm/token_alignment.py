@@ -39,7 +39,7 @@ from ledgerlens.sources.workspace import materialize
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE_WIDTH = 64
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: So many stretches are encoded at once.
 RUN = 1000
 #: A pair is one number: the id of A above these bits, the id of B in them.
