@@ -19,7 +19,8 @@ __all__ = ["amount_histogram", "avg_resolution_by_team", "histogram", "resolutio
 
 
 def _edge(i, lo, hi, bins: int):
-    return lo + (i * (hi - lo)) / F.lit(float(bins))
+    """Edge ``i`` as NumPy's histogram works it out, to the last bit."""
+    return F.when(i == bins, hi).otherwise(i * ((hi - lo) / F.lit(float(bins))) + lo)
 
 
 def histogram(df: DataFrame, column: str, bins: int = 40) -> DataFrame:

@@ -53,13 +53,13 @@ def _hist_rows(spark, values):
 
 
 def _brute_force_bins(values, bins=40):
-    """The binning rule written out: edge i = lo + i*(hi-lo)/bins in double precision, bins are
+    """The binning rule written out: edge i = i*((hi-lo)/bins)+lo in double precision, edge ``bins`` is hi, bins are
     [edge(b-1), edge(b)) and the last one also holds hi."""
     xs = [v for v in values if v is not None]
     lo, hi = min(xs), max(xs)
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
-    edges = [lo + (i * (hi - lo)) / bins for i in range(bins + 1)]
+    edges = [i * ((hi - lo) / bins) + lo for i in range(bins)] + [hi]
     counts = [0] * bins
     for x in xs:
         for b in range(bins):
