@@ -77,8 +77,8 @@ def test_histogram_values_on_edges_start_the_next_bin(spark):
     assert [r.bin_lower for r in rows] == edges[:-1] and [r.bin_upper for r in rows] == edges[1:]
     assert [r.bin for r in rows] == list(range(1, 41))
     assert sum(counts) == len(values)
-    # 0.30 sits exactly on edge 3 as computed here, so it opens bin 4.
-    assert rows[2].frequency == 10 and rows[3].frequency == 10
+    # Edge 3 is 0.30000000000000004 in double precision, so 0.30 still falls in bin 3.
+    assert rows[2].frequency == 11 and rows[3].frequency == 9
 
 
 def test_histogram_of_constant_column_is_widened(spark):
