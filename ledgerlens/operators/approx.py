@@ -54,8 +54,8 @@ def approx_resolution_quantiles(cases: DataFrame, accuracy: int = 10_000) -> Dat
 def approx_heavy_partners(txn: DataFrame, min_share: float = 1.0) -> DataFrame:
     """Partners holding at least ``min_share`` percent of all rows, with their share.
 
-    Per-partner counts are combined map-side; the grand total (NULL partners included) is a
-    one-row aggregate of those counts, read from the same shuffle.
+    Per-partner counts are combined map-side. The grand total (NULL partners included) is a one-row
+    aggregate that reads the column a second time.
     """
     counts = txn.groupBy("partner_id").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_total"))
