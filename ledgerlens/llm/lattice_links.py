@@ -5,8 +5,8 @@ of its nearest E8 lattice point, and it also visits the neighbouring cells it is
 of one label that meet in a cell are compared by cosine, in double precision.
 
 Vectors that are null, zero, or hold a null or a non-finite number link with nothing, and so do
-those without a label. Equal vectors of one label are one node of the graph and link with each other.
-Repeated ids are separate rows. An empty table gives no rows.
+those without a label. Vectors of different lengths never meet. Equal vectors of one label are one
+node of the graph and link with each other. Repeated ids are separate rows. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def _cells(tables: int, scale: float, probes: int, seed: int):
                     ahead = (2 * x - own) @ NEIGHBOURS.T
                     visited = np.argpartition(-ahead, probes, axis=1)[:, :probes]
                     at = np.concatenate([own[:, None], own[:, None] + NEIGHBOURS[visited]], axis=1)
-                    key = np.full(at.shape[:2], table + 1, np.uint64)
+                    key = np.full(at.shape[:2], (int(size) << 8) + table + 1, np.uint64)
                     for k in range(8):
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + at[:, :, k].astype(np.uint64))
                     home = np.zeros(key.shape, bool)

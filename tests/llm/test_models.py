@@ -111,3 +111,9 @@ def test_embeddings_match_all_pairs(spark):
     found = np.array([got[n].n_links for n in range(len(x))])
     assert (found <= links).all() and found.sum() >= 0.97 * links.sum() > 1000
     assert all(r.n_links == 0 and r.kept for n, r in got.items() if n >= 1000)
+
+
+def test_embeddings_of_different_lengths_never_link(spark):
+    rows = [(n, [1.0] * (8 if n % 2 else 16) + [n / 1000] * 8, 0) for n in range(8)]
+    got = lattice_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(n, 3, n % 2) for n in range(8)}
