@@ -7,7 +7,9 @@ are aligned, within the band. ASCII letters are lower-cased, and a null text is
 
 The items are the query set. They go to the tasks in blocks of bounded size, each met by all texts.
 Items shorter than ``min_bytes`` say nothing about a leak and are left out. Repeated rows and items
-are reported each by itself. Without documents or items there are no leaks.
+are reported each by itself. Without documents or items there are no leaks. A text is searched whole,
+however long. Where an item fits at many overlapping places, as in a long line of dashes, the places
+reported don't overlap by more than the edits allowed.
 """
 
 from __future__ import annotations
@@ -36,28 +38,29 @@ def byte_grams(data: np.ndarray) -> np.ndarray:
     return (first ^ (last * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def align(item: np.ndarray, text: np.ndarray, budget: int) -> tuple[int, int]:
-    """The least edits that turn ``item`` into a piece of ``text``, and where that piece ends.
+def align(item: np.ndarray, text: np.ndarray, low: int, width: int) -> np.ndarray:
+    """The least edits that turn ``item`` into a piece of ``text`` that ends at ``low + len(item) + i``, for i below ``width``.
 
-    The item may begin in the first ``2 * budget + 1`` places, so each row of the table holds a band
-    of ``4 * budget + 1`` places. Beyond the budget the distance is only a lower limit.
+    The piece may begin anywhere in a band of ``width`` diagonals from ``low`` on, and its alignment stays in there.
     """
-    width, far = 4 * budget + 1, len(item) + len(text) + 1
-    padded = np.full(len(item) + width + 1, 256, np.int16)
-    padded[:min(len(text), len(padded))] = text[:len(padded)]
-    steps = np.arange(width)
-    row = np.where(steps <= 2 * budget, 0, steps - 2 * budget)
+    padded = np.full(len(item) + width, 256, np.int16)
+    inside = text[max(low, 0):low + len(padded)]
+    padded[max(-low, 0):max(-low, 0) + len(inside)] = inside
+    steps, far = np.arange(width), len(item) + len(text) + 1
+    row = np.zeros(width, np.int64)
     for i, byte in enumerate(item):
         best = np.minimum(row + (padded[i:i + width] != byte), np.append(row[1:], far) + 1)
         row = np.minimum.accumulate(best - steps) + steps
-    ends = len(item) + steps
-    row = np.where(ends <= len(text), row, far)
-    at = int(row.argmin())
-    return int(row[at]), int(ends[at])
+    return np.where(low + len(item) + steps <= len(text), row, far)
 
 
 class Items:
-    """The grams of a block of items, and each one's edit budget and bound."""
+    """The grams of a block of items, with each item's edit budget and bound.
+
+    Only grams that stand in an item once are counted, by diagonal, so a line of dashes counts for nothing. An item
+    that is mostly such repetition has each different gram counted instead, within a stretch of text of its own length.
+    Either way a place in a text meets an item once at most.
+    """
 
     def __init__(self, rows: list[tuple[object, str]], edits: float):
         self.ids = [r[0] for r in rows]
@@ -65,46 +68,72 @@ class Items:
         sizes = np.array([len(t) for t in self.texts])
         self.budget = np.minimum((sizes * edits).astype(int), sizes // Q - 1)
         self.bound = sizes + 1 - Q * (self.budget + 1)
-        grams = [byte_grams(t) for t in self.texts]
+        self.reach, self.lead = self.budget.copy(), self.budget.copy()
+        grams, places = [], []
+        for i, text in enumerate(self.texts):
+            different, place, times = np.unique(byte_grams(text), return_index=True, return_counts=True)
+            repeated = len(text) - Q + 1 - int((times == 1).sum())
+            if 2 * repeated <= self.bound[i]:
+                self.bound[i] -= repeated
+                different, place = different[times == 1], place[times == 1]
+            else:
+                self.reach[i] = self.lead[i] = len(text) + self.budget[i]
+                place = np.zeros_like(place)
+            grams.append(different)
+            places.append(place)
         all_grams = np.concatenate(grams)
         order = np.argsort(all_grams, kind="stable")
         self.grams, self.first = np.unique(all_grams[order], return_index=True)
         self.first = np.append(self.first, len(order))
         self.item = np.repeat(np.arange(len(rows)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.place = np.concatenate(places)[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.grams >> np.uint64(44)] = True
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text, item, edits, and first and last byte of every leak in a slice of texts."""
-        data, offsets = text_bytes(texts)
-        data = LOWER[data]
+    def regions(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, and the first and last diagonal of every region that reaches the item's bound."""
         grams = byte_grams(data)
         at = np.flatnonzero(self.maybe[grams >> np.uint64(44)])
         known = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
-        real = self.grams[known] == grams[at]
-        at, known = at[real], known[real]
+        text = np.searchsorted(offsets, at, side="right") - 1
+        real = (self.grams[known] == grams[at]) & (at + Q <= offsets[text + 1])
+        at, known, text = at[real], known[real], text[real]
         times = self.first[known + 1] - self.first[known]
         entry = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times) + np.repeat(self.first[known], times)
-        item, diagonal = self.item[entry], np.repeat(at, times) - self.place[entry]
-        key = np.sort((item.astype(np.int64) << 40) + diagonal + (1 << 20))
-        reach = self.budget[key >> 40]
-        shared = np.searchsorted(key, key + reach, side="right") - np.arange(len(key))
-        last = {}
-        for k in np.flatnonzero(shared >= self.bound[key >> 40]):
-            which, start = int(key[k] >> 40), int(key[k] & ((1 << 40) - 1)) - (1 << 20)
+        zero = int(self.place.max())
+        pair = np.repeat(text, times) * len(self.ids) + self.item[entry]
+        key = np.sort((pair << 32) + np.repeat(at - offsets[text], times) - self.place[entry] + zero)
+        item = (key >> 32) % len(self.ids)
+        shared = np.searchsorted(key, key + self.reach[item], side="right") - np.arange(len(key))
+        enough = shared >= self.bound[item]
+        key, item = key[enough], item[enough]
+        # Bands that overlap are one region.
+        low, high = key - self.lead[item], key + 2 * self.budget[item]
+        begins = np.flatnonzero(np.append(True, (low[1:] > high[:-1]) | (key[1:] >> 32 != key[:-1] >> 32))) if len(key) else key
+        for first, last in zip(begins, np.append(begins[1:], len(key)) - 1):
+            base = (int(key[first]) >> 32 << 32) + zero
+            yield int(key[first] >> 32) // len(self.ids), int(item[first]), int(low[first]) - base, int(high[last]) - base
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text, item, edits, and first and last byte of every leak in a slice of texts."""
+        data, offsets = text_bytes(texts)
+        data = LOWER[data]
+        if not len(self.grams) or len(data) < Q:
+            return
+        for text, which, low, high in self.regions(data, offsets):
             budget, pattern = int(self.budget[which]), self.texts[which]
-            if start < last.get(which, -len(data)):
+            whole, low = data[offsets[text]:offsets[text + 1]], max(low, -budget)
+            if high < low:
                 continue
-            middle = min(max(start + len(pattern) // 2, 0), len(data) - 1)
-            text = int(np.searchsorted(offsets, middle, side="right")) - 1
-            low = max(int(offsets[text]), start - budget)
-            edits, end = align(pattern, data[low:int(offsets[text + 1])][:len(pattern) + 4 * budget + 1], budget)
-            if edits <= budget:
-                back = data[max(int(offsets[text]), low + end - len(pattern) - budget):low + end][::-1]
-                length = _length(pattern, back) if edits else len(pattern)
-                last[which] = start + max(budget, 1)
-                yield text, which, edits, low + end - length - int(offsets[text]), low + end - int(offsets[text])
+            edits = align(pattern, whole, low, high - low + 1)
+            good = np.flatnonzero(edits <= budget)
+            while len(good):
+                near = good[:np.searchsorted(good, good[0] + 2 * budget, side="right")]
+                best = int(near[edits[near].argmin()])
+                end = low + best + len(pattern)
+                back = whole[max(end - len(pattern) - budget, 0):end][::-1]
+                yield text, which, int(edits[best]), end - (_length(pattern, back) if edits[best] else len(pattern)), end
+                good = good[np.searchsorted(good, best + len(pattern) - budget):]
 
 
 def _length(pattern: np.ndarray, back: np.ndarray) -> int:

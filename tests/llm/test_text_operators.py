@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +92,45 @@ def test_leaks_survive_few_edits_and_clean_texts_stay(spark):
     assert kept.columns == table(spark, []).columns and kept.count() == len(texts) - 2
 
 
+def edits_to_fit(item, text):
+    """The least edits that turn ``item`` into any piece of ``text``, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        new = [i]
+        for j, b in enumerate(text, 1):
+            new.append(min(row[j - 1] + (a != b), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_equal_plain_edit_distance():
+    rnd = random.Random(11)
+    parts = ["-" * 30, "=" * 9, "ab" * 8, *(" ".join(words(n, 5)) for n in range(6))]
+    items = ["".join(rnd.choices(parts, k=rnd.randrange(2, 6))) for _ in range(30)] + ["-" * 50, "ab" * 30]
+    texts = []
+    for n in range(80):
+        piece = list(rnd.choice(items))
+        for _ in range(rnd.randrange(8)):
+            piece[rnd.randrange(len(piece))] = rnd.choice(["", "x", "--"])
+        texts.append("".join(rnd.choices(parts, k=n % 3)) + "".join(piece) + "".join(rnd.choices(parts, k=n % 2)))
+    index = decontamination.Items(list(enumerate(items)), 0.06)
+    found = {}
+    for text, item, edits, start, end in index.leaks(pa.array(texts)):
+        assert edits_to_fit(items[item], texts[text][start:end]) == edits
+        found[text, item] = min(edits, found.get((text, item), edits))
+    want = {(t, i): edits_to_fit(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    assert found == {k: n for k, n in want.items() if n <= index.budget[k[1]]} and len(found) > 50
+
+
+def test_shared_separator_lines_cost_little():
+    item, other = " ".join(words(1, 20)), " ".join(words(2, 20))
+    index = decontamination.Items([(1, item + "-" * 200), (2, "-" * 250)], 0.06)
+    texts = pa.array([other + "-" * 100_000, item + "-" * 200, None, "-" * 100])
+    begun = time.process_time()
+    assert {(text, which) for text, which, *_ in index.leaks(texts)} == {(0, 1), (1, 0)}
+    assert time.process_time() - begun < 20
+
+
 def test_personal_data_and_telling_terms(spark):
     # The addresses and numbers are made up for the test.
     plain = ["1.2.3.4.5.6.7.8 a@b.co_d@e.fr 999.1.1.1", "4111 1111-1111 1111 5", "x 4111 1111 1111 1111", "+1 (017) 555-7713, +1+2",
