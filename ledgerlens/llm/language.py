@@ -4,6 +4,9 @@ Filters of two, three and four bytes slide over windows of fixed length; the str
 each filter in the window goes to a softmax over the languages. The network is trained in NumPy on a
 bounded sample of labelled texts, one window each. A text's score is the mean over all its windows.
 
+On request the network also learns what none of the languages looks like, from the same texts in
+made-up alphabets. Texts in languages that it never saw then come out as ``und``, with a score above 0.
+
 A text that is null or has no letter is ``und`` with score 0, and so is every text when there is
 nothing to learn from. Equal texts get equal answers. An empty table gives no rows.
 """
@@ -106,8 +109,24 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def learn(labelled: DataFrame, sample: int = 8000) -> ByteNetwork | None:
-    """Train on about ``sample`` different rows of ``text`` and ``lang``, chosen by their hash, one window of each."""
+def foreign(rows: np.ndarray, seed: int = 5) -> np.ndarray:
+    """The same windows in alphabets made up for each: letters trade places, or become bytes of other scripts."""
+    draw = np.random.default_rng(seed)
+    letters, high = np.arange(0x61, 0x7B), np.arange(0x80, 0x100)
+    out = np.empty_like(rows)
+    for k, row in enumerate(rows):
+        code = np.arange(256, dtype=np.uint8)
+        code[letters] = draw.permutation(letters) if k % 2 else draw.choice(high, len(letters))
+        code[high] = draw.permutation(high)
+        out[k] = code[row]
+    return out
+
+
+def learn(labelled: DataFrame, sample: int = 8000, others: bool = False) -> ByteNetwork | None:
+    """Train on about ``sample`` different rows of ``text`` and ``lang``, chosen by their hash, one window of each.
+
+    With ``others`` the network can also answer ``und``: none of the languages.
+    """
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'")
     key = F.xxhash64("text", "lang")
     total = labelled.select(key.alias("key")).distinct().count()
@@ -122,7 +141,10 @@ def learn(labelled: DataFrame, sample: int = 8000) -> ByteNetwork | None:
         return None
     every, counts = windows(pa.array(rows.text))
     names, labels = np.unique(rows.lang.to_numpy(dtype=object), return_inverse=True)
-    return ByteNetwork(names.tolist()).train(every[np.cumsum(counts) - counts], labels)
+    known, names = every[np.cumsum(counts) - counts], names.tolist()
+    if others:
+        known, labels, names = np.concatenate([known, foreign(known)]), np.append(labels, np.full(len(known), len(names))), [*names, "und"]
+    return ByteNetwork(names).train(known, labels)
 
 
 def identify(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
