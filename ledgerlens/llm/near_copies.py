@@ -193,8 +193,10 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     ``component_id`` is the smallest id reachable by links, ``kept`` marks the document that has it.
     """
-    member = groups(docs, percent)
-    least = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    member = materialize(groups(docs, percent), "near-groups")
+    # Written first, so that Spark can split the join where a group is large.
+    least = materialize(
+        member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")), "near-least")
     return member.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"))
@@ -207,7 +209,8 @@ def without_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     member = materialize(groups(docs, percent), "near-groups")
     place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key")
-    least = member.where("component is not null").groupBy("component").agg(F.min(place)["row_key"].alias("first_key"))
+    least = materialize(
+        member.where("component is not null").groupBy("component").agg(F.min(place)["row_key"].alias("first_key")), "near-least")
     copies = materialize(member.join(least, "component").where("row_key != first_key").select("row_key").distinct(), "near-dropped")
     repeated = materialize(member.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key"), "near-repeated")
     key = F.xxhash64("doc_id", "text")
