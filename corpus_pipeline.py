@@ -1,6 +1,6 @@
 """Preparing a training corpus: five stages, each written as a table before the next one reads it.
 
-1. Language: texts whose language can't be named, because they hold no letters, go.
+1. Language: texts without letters go, and texts in none of the languages that the labels name.
 2. Near-copies: one document of each group that is at least 80 % alike stays.
 3. Benchmark: documents that hold a benchmark item go.
 4. Personal data: it is replaced in the texts, with the terms that give it away.
@@ -20,11 +20,21 @@ from ledgerlens.llm.near_copies import without_copies
 from ledgerlens.sources.tables import table_path
 from ledgerlens.sources.workspace import materialize
 
+#: How sure the network must be that a text is in none of the languages.
+SURE = 0.9
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language the model can name; a close call between two is no reason to drop one."""
-    found = identify(docs, learn(docs.select("text", "lang")))
-    return found.where(F.col("lang_pred") != "und").select(*docs.columns)
+    """Keep documents in one of the languages that the labels name, whichever it is; only sure misfits go.
+
+    Without any labels every text that has a letter stays.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = learn(docs.select("text", "lang"), others=True)
+    if model is None:
+        return lettered
+    found = identify(lettered.select(F.struct("*").alias("row"), "text"), model)
+    return found.where(~((F.col("lang_pred") == "und") & (F.col("score") >= SURE))).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
