@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import without_leaks
 from ledgerlens.llm.disclosure import sanitise
-from ledgerlens.llm.language import identify, learn
+from ledgerlens.llm.language import WINDOW, identify, learn
 from ledgerlens.llm.mixing import repetitions
 from ledgerlens.llm.near_copies import without_copies
 from ledgerlens.sources.tables import table_path
@@ -27,14 +27,16 @@ SURE = 0.9
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages that the labels name, whichever it is; only sure misfits go.
 
-    Without any labels every text that has a letter stays.
+    A text shorter than the network's window stays if it has a letter: a single key or name can make it look
+    foreign. So does every such text when there are no labels.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     model = learn(docs.select("text", "lang"), others=True)
     if model is None:
         return lettered
     found = identify(lettered.select(F.struct("*").alias("row"), "text"), model)
-    return found.where(~((F.col("lang_pred") == "und") & (F.col("score") >= SURE))).select("row.*")
+    misfit = (F.col("lang_pred") == "und") & (F.col("score") >= SURE) & (F.octet_length("text") >= WINDOW)
+    return found.where(~misfit).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
